@@ -9,7 +9,7 @@ Values are never trimmed, unquoted or case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spograph.functions.text import field_count, split_fields, trim_trailing
@@ -59,6 +59,6 @@ def kb_line_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_line(facts: DataFrame) -> DataFrame:
-    """Render facts back to tab-separated lines that :func:`read_kb_facts` reads again."""
-    return facts.select(F.concat_ws(TAB, *[F.col(c) for c in FACT_FIELDS]).alias("value"))
+def fact_line() -> Column:
+    """A fact rendered as a tab-separated line that :func:`read_kb_facts` reads again."""
+    return F.concat_ws(TAB, *[F.col(c) for c in FACT_FIELDS])
