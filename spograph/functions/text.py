@@ -20,12 +20,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_carriage_return(line: Column | str) -> Column:
     """Remove one carriage return at the very end of a line (part of a CRLF line end)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    col = _col(line)
+    return F.when(col.endswith("\r"), F.left(col, F.length(col) - 1)).otherwise(col)
 
 
 def trim_trailing(line: Column | str, sep: str) -> Column:
     """Remove every trailing ``sep``: empty fields at the end of a line do not count."""
-    return F.regexp_replace(_col(line), re.escape(sep) + r"+\z", "")
+    return F.rtrim(_col(line), F.lit(sep))
 
 
 def split_fields(trimmed: Column | str, sep: str, limit: int = -1) -> Column:
@@ -46,4 +47,4 @@ def contains_any(text: Column | str, tokens: Iterable[str]) -> Column:
 
 def is_single_line(text: Column | str) -> Column:
     """True when the text holds no line-break character."""
-    return ~_col(text).rlike("[" + LINE_BREAKS + "]")
+    return ~contains_any(text, tuple(LINE_BREAKS))

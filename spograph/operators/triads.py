@@ -41,6 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spograph.functions.weights import EXACT, balance_score, exact, triad_weight
+from spograph.session import checkpointed
 
 
 def _k(keys: Sequence[str]) -> list[str]:
@@ -63,13 +64,17 @@ def pair_table(edges: DataFrame, degrees: DataFrame, keys: Sequence[str] = ()) -
     """Distinct ``(src, dst)`` pairs between non-sink vertices.
 
     Columns ``keys..., src, dst, n, d_src, d_dst``: ``n`` counts parallel
-    edges; pairs into a sink are dropped since a sink never takes part.
+    edges; pairs into a sink are dropped since a sink never takes part.  The
+    table feeds every later step (walks, triangles, self-loop cases), so it is
+    checkpointed to the shared folder: it is computed once, later plans start
+    from it instead of from the raw lines, and a lost executor does not send
+    the work back to the parser.
     """
     k = _k(keys)
     pairs = edges.groupBy(*k, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
     d_src = degrees.select(*k, F.col("id").alias("src"), F.col("outdegree").alias("d_src"))
     d_dst = degrees.select(*k, F.col("id").alias("dst"), F.col("outdegree").alias("d_dst"))
-    return pairs.join(d_src, [*k, "src"]).join(d_dst, [*k, "dst"])
+    return checkpointed(pairs.join(d_src, [*k, "src"]).join(d_dst, [*k, "dst"]))
 
 
 def walk_weights(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -143,7 +148,8 @@ def triangles(upairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     def pick(low: str, high: str) -> Column:
         return F.when(x_low, F.col(low)).otherwise(F.col(high))
 
-    oriented = ranked.select(
+    # Read three times below (two wedge sides and the closing edge): checkpointed.
+    oriented = checkpointed(ranked.select(
         *k,
         pick("x", "y").alias("lo"),
         pick("y", "x").alias("hi"),
@@ -152,7 +158,7 @@ def triangles(upairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         pick("n_yx", "n_xy").alias("n_hl"),
         pick("d_x", "d_y").alias("d_lo"),
         pick("d_y", "d_x").alias("d_hi"),
-    )
+    ))
     first = oriented.select(
         *k,
         F.col("lo").alias("a"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spograph.functions.labels import attribute_map, join_attributes
 from spograph.graph import Graph, stack_tweet_graph
-from spograph.operators import build, degrees, subgraphs
+from spograph.operators import build, degrees, motifs, pairs, subgraphs
 from spograph.plans import tables
 from spograph.session import new_output_dir
 from spograph.sources import graph_json, tweets
@@ -191,3 +191,84 @@ def neighborhood_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = out_c.unionByName(in_c)
     return requests.join(counts, "node_id").select("request_id", "label", "direction", "n_edges")
+
+
+def forks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ordered pair of edges leaving the same vertex."""
+    return motifs.forks(_graph(spark, folder).edges)
+
+
+def author_forks(spark: SparkSession, folder: str) -> DataFrame:
+    """Forks whose first edge is an author edge: what occurs with each tweet's author."""
+    return motifs.author_forks(_graph(spark, folder).edges)
+
+
+def author_forks_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch entry point: author forks, with the hub subgraph defined for later use.
+
+    The hub subgraph is built as a plan and published as the views
+    ``hubs_vertices``/``hubs_edges`` but not run.
+    """
+    g = _graph(spark, folder)
+    subgraphs.hub_subgraph(g).register("hubs")
+    return motifs.author_forks(g.edges)
+
+
+def author_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets per (author, hashtag)."""
+    return motifs.author_link_counts(_graph(spark, folder).edges, "hashtags_text", "author", "hashtag")
+
+
+def author_mention_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Who mentions whom: tweets per (author, mentioned account)."""
+    return motifs.author_link_counts(_graph(spark, folder).edges, "mentions_id", "author", "mentioned")
+
+
+def co_linked_entity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of entities linked from the same vertices, with the number of such vertices."""
+    return pairs.shared_source_pairs(_graph(spark, folder).edges, "src", "dst", "b", "c", "n_sources")
+
+
+def motif_match(spark: SparkSession, folder: str) -> DataFrame:
+    """A general motif on the tweet graph: tweets whose author they also mention.
+
+    Pattern ``(t)-[by]->(u); (t)-[at]->(u)`` with the two edges labelled as
+    authorship and mention; both tweet and account must be graph vertices.
+    """
+    g = _graph(spark, folder)
+    found = motifs.match_motif(g, [("t", "by", "u"), ("t", "at", "u")])
+    return found.where(
+        (F.col("by.label") == F.lit("user_id")) & (F.col("at.label") == F.lit("mentions_id"))
+    )
+
+
+def approx_top_hubs(spark: SparkSession, folder: str, k: int = 15, min_degree: int = 3) -> DataFrame:
+    """The k highest-degree vertices, found in bounded memory per task.
+
+    Degrees are counted with partial aggregation (bounded per task and
+    spillable) and the top k kept per task before the final merge, so no step
+    holds more than one partition's keys or k rows; the estimates are exact.
+    """
+    top = degrees.top_hubs(degrees.total_degrees(_graph(spark, folder).edges), k, min_degree)
+    return top.select("id", F.col("degree").cast("double").alias("est_degree"))
+
+
+def approx_degree_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Degree quantiles 0.5, 0.9, 0.99 and 0.999 from a mergeable sketch (rank error 1/accuracy)."""
+    qs = [0.5, 0.9, 0.99, 0.999]
+    d = degrees.total_degrees(_graph(spark, folder).edges)
+    values = d.agg(F.percentile_approx("degree", qs, accuracy).alias("v"))
+    return values.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("t")
+    ).select(F.col("t.q").alias("q"), F.col("t.value").cast("bigint").alias("value"))
+
+
+def saved_graph_reload(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Flatten saved node-link documents into rows; quarantine unreadable ones.
+
+    The quarantine (``doc_id, reason``) is written to ``dest/quarantine``.
+    """
+    dest = dest or new_output_dir(spark, "saved_graph_reload")
+    docs = tables.saved_graph_docs(spark, folder).select("doc_id", "body")
+    graph_json.saved_document_quarantine(docs).write.mode("errorifexists").parquet(f"{dest}/quarantine")
+    return graph_json.saved_document_rows(docs)

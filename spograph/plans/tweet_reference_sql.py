@@ -151,3 +151,67 @@ SELECT r.request_id, r.node_id,
        coalesce((SELECT count(*) FROM req_vertices v WHERE v.request_id = r.request_id), 0) AS n_vertices
 FROM graph_requests r
 """
+
+FORKS_SQL = TWEET_BASE + """
+SELECT e1.src AS a, e1.dst AS b, e1.label AS ab_label, e2.dst AS c, e2.label AS ac_label
+FROM edges e1 JOIN edges e2 ON e1.src = e2.src
+"""
+
+AUTHOR_FORKS_SQL = FORKS_SQL + " WHERE contains(e1.label, 'user_id')"
+
+AUTHOR_FORKS_REPORT_SQL = AUTHOR_FORKS_SQL
+
+AUTHOR_HASHTAG_COUNTS_SQL = TWEET_BASE + """
+SELECT e1.dst AS author, e2.dst AS hashtag, count(DISTINCT e1.src) AS n_tweets
+FROM edges e1 JOIN edges e2 ON e1.src = e2.src
+WHERE contains(e1.label, 'user_id') AND e2.label = 'hashtags_text'
+GROUP BY e1.dst, e2.dst
+"""
+
+AUTHOR_MENTION_EDGES_SQL = TWEET_BASE + """
+SELECT e1.dst AS author, e2.dst AS mentioned, count(DISTINCT e1.src) AS n_tweets
+FROM edges e1 JOIN edges e2 ON e1.src = e2.src
+WHERE contains(e1.label, 'user_id') AND e2.label = 'mentions_id'
+GROUP BY e1.dst, e2.dst
+"""
+
+CO_LINKED_ENTITY_PAIRS_SQL = TWEET_BASE + """
+, links AS (SELECT DISTINCT src, dst FROM edges)
+SELECT l1.dst AS b, l2.dst AS c, count(DISTINCT l1.src) AS n_sources
+FROM links l1 JOIN links l2 ON l1.src = l2.src AND l1.dst < l2.dst
+GROUP BY l1.dst, l2.dst
+"""
+
+HOURLY_BASE = r"""
+, hour_edges AS (
+    SELECT strptime(substr(regexp_extract(file_name, '[^/]*$'), 1, 10), '%Y%m%d%H') AS hour, src, dst, label
+    FROM (
+        SELECT l.file_name, l.subject AS src, l.object AS dst, l.label FROM labelled l
+        WHERE contains(line, '_hashtags_text') OR contains(line, 'entities_user_mentions_id')
+           OR contains(line, 'place_id') OR contains(line, 'tweet_user_id')
+    ) WHERE regexp_matches(regexp_extract(file_name, '[^/]*$'), '^[0-9]{10}\.txt$')
+      AND try_strptime(substr(regexp_extract(file_name, '[^/]*$'), 1, 10), '%Y%m%d%H') IS NOT NULL
+)
+"""
+
+HOURLY_EDGE_LABEL_COUNTS_SQL = TWEET_BASE + HOURLY_BASE + """
+SELECT hour, label, count(*) AS n_edges, count(DISTINCT src) AS n_distinct_src FROM hour_edges GROUP BY hour, label
+"""
+
+HUB_RANK_CHANGES_SQL = TWEET_BASE + HOURLY_BASE + """
+, hour_degrees AS (
+    SELECT hour, id, count(*) AS degree FROM (
+        SELECT hour, src AS id FROM hour_edges UNION ALL SELECT hour, dst FROM hour_edges
+    ) GROUP BY hour, id
+), ranked AS (
+    SELECT hour, id, degree, CAST(row_number() OVER (PARTITION BY hour ORDER BY degree DESC, id) AS INTEGER) AS rank
+    FROM hour_degrees WHERE degree >= 3
+), hub_list AS (SELECT * FROM ranked WHERE rank <= 15)
+SELECT h.hour, h.id, h.rank, h.degree, p.rank AS prev_rank
+FROM hub_list h LEFT JOIN hub_list p ON p.id = h.id AND p.hour = h.hour - INTERVAL 1 HOUR
+"""
+
+REDELIVERED_TWEETS_SQL = TWEET_BASE + """
+SELECT subject AS tweet, count(DISTINCT file_name) AS n_files, min(file_name) AS first_file, max(file_name) AS last_file
+FROM triples WHERE predicate = 'tweet_created_at' GROUP BY subject HAVING count(DISTINCT file_name) >= 2
+"""

@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -51,3 +52,18 @@ def local_session(app: str = "spograph", cores: int | str = "*", partitions: int
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later steps read: they are
+    computed once, later plans start from the stored table, and a lost
+    executor does not send the work back to the raw input.
+    """
+    shared_dir(df.sparkSession)
+    # Without a cache the checkpoint write would compute the data a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored

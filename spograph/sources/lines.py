@@ -13,7 +13,20 @@ LINE_SCHEMA = "file_name string, value string"
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored line table (Parquet with ``file_name`` and ``value``)."""
-    return spark.read.parquet(path).select("file_name", "value")
+    return spread(spark.read.parquet(path).select("file_name", "value"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all cores when it arrives in fewer partitions.
+
+    A large table is stored in many files and scans in many partitions, and is
+    returned unchanged.  A table kept in a few unsplittable files would leave
+    the parsing to a few tasks; it is redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:

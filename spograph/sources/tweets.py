@@ -42,14 +42,19 @@ ATTRIBUTE_TOKENS = (
 TRIPLE_COLUMNS = ("file_name", "subject", "predicate", "object")
 
 
+_PARSED = ("value", "line", "parts", "n_fields")
+
+
 def parse_tweet_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line`` (without the CR), ``parts`` (at most 3) and ``n_fields``."""
+    """Add ``line`` (without the CR), ``parts`` (at most 3) and ``n_fields``.
+
+    Columns besides ``file_name`` and ``value`` (an hour, say) are carried along.
+    """
     line = strip_carriage_return("value")
     trimmed = trim_trailing(line, PIPE)
     parts = split_fields(trimmed, PIPE, 3)
     return lines.select(
-        "file_name",
-        "value",
+        "*",
         line.alias("line"),
         parts.alias("parts"),
         field_count(trimmed, parts).alias("n_fields"),
@@ -57,8 +62,9 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
 
 
 def _triples(parsed: DataFrame) -> DataFrame:
+    carried = [c for c in parsed.columns if c not in _PARSED]
     return parsed.where(F.col("n_fields") >= 3).select(
-        "file_name",
+        *carried,
         F.get(F.col("parts"), 0).alias("subject"),
         F.get(F.col("parts"), 1).alias("predicate"),
         F.get(F.col("parts"), 2).alias("object"),
