@@ -2,8 +2,20 @@
 
 from spograph.plans.tweet_reference_sql import (
     HOURLY_EDGE_LABEL_COUNTS_SQL,
+    HOURLY_HUB_LISTS_SQL,
     HUB_RANK_CHANGES_SQL,
+    LATE_TWEETS_SQL,
     REDELIVERED_TWEETS_SQL,
+    STREAMING_FIRST_SEEN_VERTICES_SQL,
+    TWEET_HOURLY_STAGING_SQL,
 )
 
-__all__ = ["HOURLY_EDGE_LABEL_COUNTS_SQL", "HUB_RANK_CHANGES_SQL", "REDELIVERED_TWEETS_SQL"]
+__all__ = [
+    "HOURLY_EDGE_LABEL_COUNTS_SQL",
+    "HOURLY_HUB_LISTS_SQL",
+    "HUB_RANK_CHANGES_SQL",
+    "LATE_TWEETS_SQL",
+    "REDELIVERED_TWEETS_SQL",
+    "STREAMING_FIRST_SEEN_VERTICES_SQL",
+    "TWEET_HOURLY_STAGING_SQL",
+]

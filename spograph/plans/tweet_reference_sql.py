@@ -215,3 +215,48 @@ REDELIVERED_TWEETS_SQL = TWEET_BASE + """
 SELECT subject AS tweet, count(DISTINCT file_name) AS n_files, min(file_name) AS first_file, max(file_name) AS last_file
 FROM triples WHERE predicate = 'tweet_created_at' GROUP BY subject HAVING count(DISTINCT file_name) >= 2
 """
+
+HOUR_FILE_FILTER = r"""
+regexp_matches(regexp_extract(file_name, '[^/]*$'), '^[0-9]{10}\.txt$')
+AND try_strptime(substr(regexp_extract(file_name, '[^/]*$'), 1, 10), '%Y%m%d%H') IS NOT NULL
+"""
+
+TWEET_HOURLY_STAGING_SQL = f"""
+SELECT strptime(substr(regexp_extract(file_name, '[^/]*$'), 1, 10), '%Y%m%d%H') AS hour, file_name, value
+FROM tweet_lines WHERE {HOUR_FILE_FILTER}
+"""
+
+STREAMING_FIRST_SEEN_VERTICES_SQL = TWEET_BASE + HOURLY_BASE + """
+SELECT id, min(hour) AS first_hour, count(DISTINCT hour) AS n_hours FROM (
+    SELECT hour, src AS id FROM hour_edges UNION ALL SELECT hour, dst FROM hour_edges
+) GROUP BY id
+"""
+
+HOURLY_HUB_LISTS_SQL = TWEET_BASE + HOURLY_BASE + """
+, hour_degrees AS (
+    SELECT hour, id, count(*) AS degree FROM (
+        SELECT hour, src AS id FROM hour_edges UNION ALL SELECT hour, dst FROM hour_edges
+    ) GROUP BY hour, id
+), ranked AS (
+    SELECT hour, id, CAST(row_number() OVER (PARTITION BY hour ORDER BY degree DESC, id) AS INTEGER) AS rank, degree
+    FROM hour_degrees WHERE degree >= 3
+)
+SELECT hour, id, rank, degree FROM ranked WHERE rank <= 15
+"""
+
+LATE_TWEETS_SQL = TWEET_BASE + f"""
+, created AS (
+    SELECT subject AS tweet, file_name,
+           strptime(substr(regexp_extract(file_name, '[^/]*$'), 1, 10), '%Y%m%d%H') AS file_hour,
+           CAST(try_strptime(object, '%a %b %d %H:%M:%S %z %Y') AS TIMESTAMP) AS created_at
+    FROM triples
+    WHERE predicate = 'tweet_created_at' AND {HOUR_FILE_FILTER}
+      AND regexp_matches(object, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{{2}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}$')
+), firsts AS (
+    SELECT tweet, file_name, file_hour, min(created_at) AS created_at FROM created
+    WHERE created_at IS NOT NULL GROUP BY tweet, file_name, file_hour
+)
+SELECT tweet, file_name, created_at, file_hour,
+       CAST(date_diff('hour', date_trunc('hour', created_at), file_hour) AS INTEGER) AS hours_late
+FROM firsts WHERE file_hour > date_trunc('hour', created_at)
+"""
