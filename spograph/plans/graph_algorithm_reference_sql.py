@@ -16,11 +16,10 @@ UNDIRECTED = """
 
 K_HOP_NEIGHBORHOOD_SQL = TWEET_BASE + UNDIRECTED + """
 , bfs AS (
-    WITH RECURSIVE walk(id, hops) USING KEY (id) AS (
+    WITH RECURSIVE walk(id, hops) AS (
         SELECT DISTINCT id, 0 FROM (SELECT src AS id FROM edges UNION ALL SELECT dst FROM edges) WHERE id = '9921003'
         UNION
-        SELECT a.u, min(w.hops) + 1 FROM recurring.walk w JOIN adj a ON a.v = w.id
-        WHERE w.hops < 2 GROUP BY a.u
+        SELECT a.u, w.hops + 1 FROM walk w JOIN adj a ON a.v = w.id WHERE w.hops < 2
     )
     SELECT id, hops FROM walk
 )

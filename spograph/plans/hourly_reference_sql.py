@@ -4,6 +4,7 @@ from spograph.plans.tweet_reference_sql import (
     HOURLY_EDGE_LABEL_COUNTS_SQL,
     HOURLY_HUB_LISTS_SQL,
     HUB_RANK_CHANGES_SQL,
+    INCREMENTAL_TWEET_GRAPH_SQL,
     LATE_TWEETS_SQL,
     REDELIVERED_TWEETS_SQL,
     STREAMING_FIRST_SEEN_VERTICES_SQL,
@@ -14,6 +15,7 @@ __all__ = [
     "HOURLY_EDGE_LABEL_COUNTS_SQL",
     "HOURLY_HUB_LISTS_SQL",
     "HUB_RANK_CHANGES_SQL",
+    "INCREMENTAL_TWEET_GRAPH_SQL",
     "LATE_TWEETS_SQL",
     "REDELIVERED_TWEETS_SQL",
     "STREAMING_FIRST_SEEN_VERTICES_SQL",

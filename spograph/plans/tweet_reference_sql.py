@@ -260,3 +260,12 @@ SELECT tweet, file_name, created_at, file_hour,
        CAST(date_diff('hour', date_trunc('hour', created_at), file_hour) AS INTEGER) AS hours_late
 FROM firsts WHERE file_hour > date_trunc('hour', created_at)
 """
+
+INCREMENTAL_TWEET_GRAPH_SQL = TWEET_BASE.replace(
+    "FROM tweet_lines\n",
+    "FROM tweet_lines WHERE " + HOUR_FILE_FILTER + "\n",
+) + """
+SELECT 'edge' AS kind, src, dst, label, NULL::VARCHAR AS id, NULL::VARCHAR[] AS attrs FROM edges
+UNION ALL
+SELECT 'vertex', NULL, NULL, NULL, id, attrs FROM vertices
+"""
