@@ -15,11 +15,8 @@ TABLES = ("tweet_lines", "kb_fact_lines", "graph_requests", "saved_graph_docs",
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd``."""
-    root = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, scale)
+    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the odd tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def _norm(v):
