@@ -356,13 +356,17 @@ def triad_totals(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     k = _k(keys)
     degrees = out_degree_table(edges, k)
     pairs = pair_table(edges, degrees, k)
-    walks = walk_count(pairs, k)
-    closed = closed_triad_groups(pairs, k).groupBy(*k).agg(
-        F.sum("m").cast(EXACT).alias("n_closed"), F.count(F.lit(1)).alias("n_closed_distinct")
+    zero = F.lit(0).cast(EXACT)
+    walks = walk_count(pairs, k).select(*k, "n_walks", zero.alias("n_closed"), zero.alias("n_closed_distinct"))
+    closed = closed_triad_groups(pairs, k).select(
+        *k, zero.alias("n_walks"), F.col("m").alias("n_closed"), F.lit(1).cast(EXACT).alias("n_closed_distinct")
     )
-    joined = walks.join(closed, k, "full") if k else walks.crossJoin(closed)
-    return joined.select(
+    # One aggregation over both parts (no join): the totals per key.
+    totals = walks.unionByName(closed).groupBy(*k).agg(
+        F.sum("n_walks").alias("n_walks"), F.sum("n_closed").alias("n_closed"), F.sum("n_closed_distinct").alias("n_cd")
+    )
+    return totals.select(
         *k,
-        (F.coalesce(F.col("n_walks"), F.lit(0)) - F.coalesce(F.col("n_closed_distinct"), F.lit(0))).cast(EXACT).alias("n_open"),
-        F.coalesce(F.col("n_closed"), F.lit(0).cast(EXACT)).alias("n_closed"),
+        (F.coalesce("n_walks", zero) - F.coalesce("n_cd", zero)).cast(EXACT).alias("n_open"),
+        F.coalesce("n_closed", zero).cast(EXACT).alias("n_closed"),
     )
