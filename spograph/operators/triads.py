@@ -77,14 +77,19 @@ def pair_table(edges: DataFrame, degrees: DataFrame, keys: Sequence[str] = ()) -
     return checkpointed(pairs.join(d_src, [*k, "src"]).join(d_dst, [*k, "dst"]))
 
 
-def walk_weights(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys..., v1, walk_weight``: summed weight of the distinct walks from v1."""
+def walk_weights(pairs: DataFrame, keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:
+    """``keys..., v1, walk_weight``: summed weight of the walks from v1.
+
+    With ``distinct`` each ``(v1, v2, v3)`` counts once; otherwise every pair
+    of edges counts, so parallel edges multiply.
+    """
     k = _k(keys)
-    reach = pairs.groupBy(*k, F.col("src").alias("dst")).agg(F.sum(exact("d_dst")).alias("reach"))
+    mult = (lambda c: exact(c) * exact("n")) if not distinct else exact
+    reach = pairs.groupBy(*k, F.col("src").alias("dst")).agg(F.sum(mult("d_dst")).alias("reach"))
     return (
         pairs.join(reach, [*k, "dst"])
         .groupBy(*k, F.col("src").alias("v1"))
-        .agg((exact(F.max("d_src")) * F.sum(exact("d_dst") * F.col("reach"))).cast(EXACT).alias("walk_weight"))
+        .agg((exact(F.max("d_src")) * F.sum(mult("d_dst") * F.col("reach"))).cast(EXACT).alias("walk_weight"))
     )
 
 
@@ -193,19 +198,24 @@ def triangles(upairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct closed triads ``keys..., v1, v2, v3, m, w``.
+    """Distinct closed triads ``keys..., v1, v2, v3, m, mw, w``.
 
-    ``m`` is the number of edge combinations (the triad's multiplicity) and
-    ``w`` its weight ``d(v1) d(v2) d(v3)``.
+    ``m`` is the number of edge combinations (the triad's multiplicity), ``mw``
+    the number of two-hop walks ``v1->v2->v3`` alone, and ``w`` the weight
+    ``d(v1) d(v2) d(v3)``.
     """
     k = _k(keys)
-    cols = [*k, "v1", "v2", "v3", "m", "w"]
+    cols = [*k, "v1", "v2", "v3", "m", "mw", "w"]
     tri = triangles(undirected_pairs(pairs, k), k)
     w_abc = triad_weight("d_a", "d_b", "d_c")
 
     def orient(v1: str, v2: str, v3: str, e12: str, e23: str, e13: str) -> Column:
-        m = exact(F.col(e12)) * exact(F.col(e23)) * exact(F.col(e13))
-        return F.struct(F.col(v1).alias("v1"), F.col(v2).alias("v2"), F.col(v3).alias("v3"), m.cast(EXACT).alias("m"))
+        mw = exact(F.col(e12)) * exact(F.col(e23))
+        m = mw * exact(F.col(e13))
+        return F.struct(
+            F.col(v1).alias("v1"), F.col(v2).alias("v2"), F.col(v3).alias("v3"),
+            m.cast(EXACT).alias("m"), mw.cast(EXACT).alias("mw"),
+        )
 
     perms = F.array(
         orient("a", "b", "c", "n_ab", "n_bc", "n_ac"),
@@ -218,7 +228,7 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     distinct_three = (
         tri.select(*k, F.explode(perms).alias("t"), w_abc.alias("w"))
         .where(F.col("t.m") > 0)
-        .select(*k, "t.v1", "t.v2", "t.v3", "t.m", "w")
+        .select(*k, "t.v1", "t.v2", "t.v3", "t.m", "t.mw", "w")
     )
 
     loops = pairs.where(F.col("src") == F.col("dst")).select(
@@ -232,6 +242,7 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         F.col("x").alias("v2"),
         F.col("x").alias("v3"),
         (exact("n_xx") * exact("n_xx") * exact("n_xx")).cast(EXACT).alias("m"),
+        (exact("n_xx") * exact("n_xx")).cast(EXACT).alias("mw"),
         triad_weight("d_x", "d_x", "d_x").alias("w"),
     )
     # X->X then X->Y, closed by X->Y
@@ -241,6 +252,7 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         F.col("src").alias("v2"),
         F.col("dst").alias("v3"),
         (exact("n_xx") * exact("n") * exact("n")).cast(EXACT).alias("m"),
+        (exact("n_xx") * exact("n")).cast(EXACT).alias("mw"),
         triad_weight("d_src", "d_src", "d_dst").alias("w"),
     )
     # X->Y then Y->Y, closed by X->Y
@@ -252,6 +264,7 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         F.col("dst").alias("v2"),
         F.col("dst").alias("v3"),
         (exact("n") * exact("n") * exact("n_yy")).cast(EXACT).alias("m"),
+        (exact("n") * exact("n_yy")).cast(EXACT).alias("mw"),
         triad_weight("d_src", "d_dst", "d_dst").alias("w"),
     )
     # X->Y then Y->X, closed by the self-loop X->X
@@ -265,6 +278,7 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
             F.col("dst").alias("v2"),
             F.col("src").alias("v3"),
             (exact("n") * exact("n_back") * exact("n_xx")).cast(EXACT).alias("m"),
+            (exact("n") * exact("n_back")).cast(EXACT).alias("mw"),
             triad_weight("d_src", "d_dst", "d_src").alias("w"),
         )
     )
@@ -285,16 +299,23 @@ def closed_triads(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ).drop("_r")
 
 
-def open_triads(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct ``keys..., v1, v2, v3`` walks with no edge ``v1->v3``.
+def open_triads(pairs: DataFrame, keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:
+    """Walks ``keys..., v1, v2, v3`` with no edge ``v1->v3``.
 
-    This lists every open triad, so its size is that of the output.
+    With ``distinct`` each open triad is one row; otherwise one row per pair
+    of edges, so parallel edges repeat it.  This lists every open triad, so
+    its size is that of the output.
     """
     k = _k(keys)
-    first = pairs.select(*k, F.col("src").alias("v1"), F.col("dst").alias("v2"))
-    second = pairs.select(*k, F.col("src").alias("v2"), F.col("dst").alias("v3"))
+    first = pairs.select(*k, F.col("src").alias("v1"), F.col("dst").alias("v2"), F.col("n").alias("n1"))
+    second = pairs.select(*k, F.col("src").alias("v2"), F.col("dst").alias("v3"), F.col("n").alias("n2"))
     direct = pairs.select(*k, F.col("src").alias("v1"), F.col("dst").alias("v3"))
-    return first.join(second, [*k, "v2"]).join(direct, [*k, "v1", "v3"], "left_anti").select(*k, "v1", "v2", "v3")
+    found = first.join(second, [*k, "v2"]).join(direct, [*k, "v1", "v3"], "left_anti")
+    if distinct:
+        return found.select(*k, "v1", "v2", "v3")
+    return found.select(
+        *k, "v1", "v2", "v3", F.explode(F.array_repeat(F.lit(True), (F.col("n1") * F.col("n2")).cast("int"))).alias("_r")
+    ).drop("_r")
 
 
 def two_hop_walks(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -309,27 +330,34 @@ def two_hop_walks(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def closed_weights(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys..., v1, pc, closed_distinct_weight, n_closed, n_closed_distinct``."""
+    """``keys..., v1, pc, closed_distinct_weight, closed_walk_weight, n_closed, n_closed_distinct``.
+
+    ``closed_walk_weight`` weighs each closed triad by its two-hop walks only,
+    the part of the non-distinct walk weight that closes.
+    """
     k = _k(keys)
     return closed_triad_groups(pairs, k).groupBy(*k, "v1").agg(
         F.sum(F.col("m") * F.col("w")).cast(EXACT).alias("pc"),
         F.sum("w").cast(EXACT).alias("closed_distinct_weight"),
+        F.sum(F.col("mw") * F.col("w")).cast(EXACT).alias("closed_walk_weight"),
         F.sum("m").cast(EXACT).alias("n_closed"),
         F.count(F.lit(1)).alias("n_closed_distinct"),
     )
 
 
-def triad_weights(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def triad_weights(pairs: DataFrame, keys: Sequence[str] = (), distinct_open: bool = True) -> DataFrame:
     """``keys..., v1, ac, pc`` (null where a vertex has no triad of a kind).
 
-    ``ac`` is the walk weight minus the distinct closed triads' weight; a
-    vertex has an open triad exactly when ``ac > 0`` (weights are positive).
+    ``ac`` is the walk weight minus the closed triads' share of it; a vertex
+    has an open triad exactly when ``ac > 0`` (weights are positive).  With
+    ``distinct_open=False`` open triads count once per pair of edges.
     """
     k = _k(keys)
     closed = closed_weights(pairs, k)
-    walks = walk_weights(pairs, k)
+    walks = walk_weights(pairs, k, distinct_open)
     both = walks.join(closed, [*k, "v1"], "full")
-    ac = (F.coalesce(F.col("walk_weight"), F.lit(0).cast(EXACT)) - F.coalesce(F.col("closed_distinct_weight"), F.lit(0).cast(EXACT))).cast(EXACT)
+    closing = "closed_distinct_weight" if distinct_open else "closed_walk_weight"
+    ac = (F.coalesce(F.col("walk_weight"), F.lit(0).cast(EXACT)) - F.coalesce(F.col(closing), F.lit(0).cast(EXACT))).cast(EXACT)
     return both.select(
         *k,
         "v1",
@@ -338,12 +366,12 @@ def triad_weights(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def triad_scores(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def triad_scores(edges: DataFrame, keys: Sequence[str] = (), distinct_open: bool = True) -> DataFrame:
     """``keys..., id, outdegree, ac, pc, score`` for vertices with both triad kinds."""
     k = _k(keys)
     degrees = out_degree_table(edges, k)
     pairs = pair_table(edges, degrees, k)
-    w = triad_weights(pairs, k).where(F.col("ac").isNotNull() & F.col("pc").isNotNull())
+    w = triad_weights(pairs, k, distinct_open).where(F.col("ac").isNotNull() & F.col("pc").isNotNull())
     return (
         w.withColumnRenamed("v1", "id")
         .join(degrees, [*k, "id"])

@@ -253,3 +253,36 @@ def test_stacked_graph_columns(spark, tweet_graph):
     stacked = stack_tweet_graph(Graph(tweet_graph.vertices, tweet_graph.edges))
     assert stacked.columns == ["kind", "src", "dst", "label", "id", "attrs"]
     assert stacked.where(F.col("kind") == "vertex").count() == 9
+
+
+def test_triad_scores_with_repeated_open_triads(spark):
+    facts = FACTS + [("<f10>", "<A>", "<influences>", "<B>")]
+    edges = build.influence_edges(kb.read_kb_facts(fact_lines(spark, facts)))
+    got = {r.id: (int(r.ac), int(r.pc), round(r.score, 6)) for r in triads.triad_scores(edges, distinct_open=False).collect()}
+    assert got["<A>"] == (36, 24, 14.4)
+    assert got["<B>"][2] == 3.0
+    pairs = triads.pair_table(edges, triads.out_degree_table(edges))
+    from_a = [tuple(r) for r in triads.open_triads(pairs, distinct=False).where(F.col("v1") == "<A>").collect()]
+    assert sorted(from_a) == sorted([("<A>", "<B>", "<D>")] * 2 + [("<A>", "<C>", "<D>"), ("<A>", "<C>", "<A>")])
+
+
+def test_non_distinct_walk_weights_match_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    for _ in range(4):
+        es = [(rng.choice("ABCDE"), rng.choice("ABCDEF")) for _ in range(30)]
+        edges = spark.createDataFrame(es, "src string, dst string")
+        d = {}
+        for a, _ in es:
+            d[a] = d.get(a, 0) + 1
+        live = [(a, b) for a, b in es if b in d]
+        present = set(live)
+        want = {}
+        for a, b in live:
+            for b2, c in live:
+                if b2 == b and (a, c) not in present:
+                    want[a] = want.get(a, 0) + d[a] * d[b] * d[c]
+        pairs = triads.pair_table(edges, triads.out_degree_table(edges))
+        got = {r.v1: int(r.ac) for r in triads.triad_weights(pairs, distinct_open=False).collect() if r.ac is not None}
+        assert got == want
