@@ -62,3 +62,8 @@ def kb_line_quarantine(lines: DataFrame) -> DataFrame:
 def fact_line() -> Column:
     """A fact rendered as a tab-separated line that :func:`read_kb_facts` reads again."""
     return F.concat_ws(TAB, *[F.col(c) for c in FACT_FIELDS])
+
+
+def write_kb_facts(facts: DataFrame, dest: str) -> None:
+    """Save facts as tab-separated text lines that :func:`read_kb_facts` reads back."""
+    facts.select(fact_line().alias("value")).write.mode("errorifexists").text(dest)

@@ -286,3 +286,16 @@ def test_non_distinct_walk_weights_match_brute_force(spark):
         pairs = triads.pair_table(edges, triads.out_degree_table(edges))
         got = {r.v1: int(r.ac) for r in triads.triad_weights(pairs, distinct_open=False).collect() if r.ac is not None}
         assert got == want
+
+
+def test_file_round_trips(spark, scratch, tweet_graph):
+    facts = kb.read_kb_facts(fact_lines(spark, FACTS))
+    kb.write_kb_facts(facts, f"{scratch}/facts")
+    back = kb.read_kb_facts(spark.read.text(f"{scratch}/facts").select(F.lit("f").alias("file_name"), "value"))
+    assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(tuple(r)[1:] for r in facts.collect())
+    graph_json.write_json_lines(graph_json.graph_rows_json(tweet_graph), f"{scratch}/json")
+    g = graph_json.read_graph_rows_json(spark, f"{scratch}/json")
+    assert sorted(tuple(r) for r in g.edges.collect()) == sorted(tuple(r) for r in tweet_graph.edges.collect())
+    assert sorted((r.id, tuple(r.attrs)) for r in g.vertices.collect()) == sorted(
+        (r.id, tuple(r.attrs)) for r in tweet_graph.vertices.collect()
+    )
