@@ -148,13 +148,15 @@ def tweet_hub_subgraph_export(spark: SparkSession, folder: str, dest: str | None
     return stored
 
 
-def node_neighborhood_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def node_neighborhood_lookup(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Answer every logged lookup with the node's one-hop node-link document.
 
     The graph is built once.  Documents are built once per distinct requested
     node and joined back to the requests, so a node asked for many times costs
-    one document.
+    one document.  The answers (one document per request) are written to
+    ``dest/answers`` and read back.
     """
+    dest = dest or new_output_dir(spark, "neighborhood_lookup")
     g = _graph(spark, folder)
     requests = tables.graph_requests(spark, folder).select("request_id", "node_id")
     nodes = requests.where(F.col("node_id").isNotNull()).select("node_id")
@@ -163,13 +165,15 @@ def node_neighborhood_lookup(spark: SparkSession, folder: str) -> DataFrame:
     vertices = g.vertices.join(ends, "id").select("node_id", "id", "attrs")
     docs = graph_json.node_link_documents(Graph(vertices, edges), ["node_id"])
     out = requests.join(docs, "node_id", "left")
-    return out.select(
+    answers = out.select(
         "request_id",
         "node_id",
         F.coalesce(F.col("doc"), F.lit(graph_json.EMPTY_DOCUMENT)).alias("doc"),
         F.coalesce(F.col("n_edges"), F.lit(0).cast("bigint")).alias("n_edges"),
         F.coalesce(F.col("n_vertices"), F.lit(0).cast("bigint")).alias("n_vertices"),
     )
+    answers.write.mode("errorifexists").parquet(f"{dest}/answers")
+    return spark.read.parquet(f"{dest}/answers")
 
 
 def neighborhood_label_counts(spark: SparkSession, folder: str) -> DataFrame:
