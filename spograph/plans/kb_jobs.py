@@ -200,3 +200,21 @@ def kb_fact_subsets_export(
     stored_pred = spark.read.option("lineSep", "\n").text(f"{dest}/predicates").select(F.lit("predicates").alias("subset"), "value")
     stored_subsets = spark.read.option("lineSep", "\n").text(f"{dest}/subsets").select(F.col("selection").alias("subset"), "value")
     return stored_pred.unionByName(stored_subsets)
+
+
+def kb_predicate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per predicate: facts, distinct subjects, distinct objects and self-loops.
+
+    Distinct counts are combined before the shuffle, so a predicate holding a
+    large share of all facts does not land whole in one task.
+    """
+    return (
+        _facts(spark, folder)
+        .groupBy("predicate")
+        .agg(
+            F.count(F.lit(1)).alias("n_facts"),
+            F.count_distinct("subject").alias("n_subjects"),
+            F.count_distinct("object").alias("n_objects"),
+            F.count(F.when(F.col("subject") == F.col("object"), F.lit(1))).alias("n_self_loops"),
+        )
+    )

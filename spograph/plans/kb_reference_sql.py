@@ -143,3 +143,9 @@ SELECT s.selection, concat_ws(chr(9), f.rdf_id, f.subject, f.predicate, f.object
 FROM facts f JOIN predicate_selections s ON s.predicate = f.predicate
 WHERE s.selection IN ('influence', 'movies')
 """
+
+KB_PREDICATE_PROFILE_SQL = KB_BASE + """
+SELECT predicate, count(*) AS n_facts, count(DISTINCT subject) AS n_subjects,
+       count(DISTINCT object) AS n_objects, count(*) FILTER (WHERE subject = object) AS n_self_loops
+FROM facts GROUP BY predicate
+"""

@@ -269,3 +269,15 @@ SELECT 'edge' AS kind, src, dst, label, NULL::VARCHAR AS id, NULL::VARCHAR[] AS
 UNION ALL
 SELECT 'vertex', NULL, NULL, NULL, id, attrs FROM vertices
 """
+
+HOURLY_TOP_HASHTAGS_SQL = TWEET_BASE + HOURLY_BASE + """
+, tag_counts AS (
+    SELECT hour, dst AS hashtag, count(DISTINCT src) AS n_tweets FROM hour_edges
+    WHERE label = 'hashtags_text' GROUP BY hour, dst
+), ranked AS (
+    SELECT hour, hashtag, n_tweets,
+           CAST(row_number() OVER (PARTITION BY hour ORDER BY n_tweets DESC, hashtag) AS INTEGER) AS rank
+    FROM tag_counts
+)
+SELECT hour, hashtag, n_tweets, rank FROM ranked WHERE rank <= 10
+"""
