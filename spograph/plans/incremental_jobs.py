@@ -149,20 +149,34 @@ def read_dictionary(spark: SparkSession, store: str) -> DataFrame:
     return _read_or_empty(spark, f"{store}/dictionary", "name string, id bigint")
 
 
-def upsert_dictionary(spark: SparkSession, store: str, facts: DataFrame) -> DataFrame:
+def read_encoded_edges(spark: SparkSession, store: str) -> DataFrame:
+    """Encoded facts of every applied batch: ``src, dst, label, batch`` (one run per batch)."""
+    edges = _read_or_empty(spark, f"{store}/edges", "src bigint, dst bigint, label string, batch string, run string")
+    chosen = edges.groupBy("batch").agg(F.min("run").alias("run"))
+    return edges.join(chosen, ["batch", "run"], "left_semi").drop("run")
+
+
+def upsert_dictionary(spark: SparkSession, store: str, facts: DataFrame, batch: str | None = None) -> DataFrame:
     """Add the entities of ``facts`` missing from the stored dictionary; re-encode only these facts.
 
     New names get ids ``n, n+1, ...`` (``n`` = current size) in name order and
     are appended; existing rows are never rewritten.  The facts are encoded
-    against the updated dictionary and appended to ``store/edges``.  Returns
-    the newly added dictionary rows.
+    against the updated dictionary and appended as batch ``batch``; a batch
+    whose edges are already stored is not applied again, so a rerun adds
+    nothing.  Returns the newly added dictionary rows.
     """
+    batch = batch or uuid.uuid4().hex
+    applied = read_encoded_edges(spark, store).where(F.col("batch") == F.lit(batch)).limit(1).count() > 0
     current = read_dictionary(spark, store)
+    if applied:
+        return current.limit(0)
     start = current.agg(F.coalesce(F.max("id") + 1, F.lit(0)).alias("n")).first()["n"]
     names = build.distinct_entities(facts).withColumnRenamed("entity", "name")
     fresh = names.join(current, "name", "left_anti")
     added = assign_dense_ids(spark, fresh, "name", start=int(start))
     added.write.mode("append").parquet(f"{store}/dictionary")
     dictionary = read_dictionary(spark, store)
-    build.encode_facts(facts, dictionary).write.mode("append").parquet(f"{store}/edges")
+    build.encode_facts(facts, dictionary).write.mode("errorifexists").parquet(
+        f"{store}/edges/batch={batch}/run=r{uuid.uuid4().hex}"
+    )
     return added
