@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from spograph.functions.labels import ID_MARKER
+from spograph.functions.labels import ID_MARKER, predicate_label
 from spograph.graph import Graph, stack_tweet_graph
 from spograph.operators import build
 from spograph.operators.dense_ids import assign_dense_ids
@@ -52,18 +52,37 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def hour_delta(lines: DataFrame) -> DataFrame:
     """Changes carried by ``lines``: edge rows and ``(id, attr)`` rows, markers included.
 
-    Other columns of ``lines`` (the staged hour) are carried along.
+    One pass: every line is parsed once and yields its edge and endpoint
+    markers if it is a relation line, and its attribute if it is an attribute
+    line (a line can be both).  Other columns of ``lines`` (the staged hour)
+    are carried along.
     """
     keys = [c for c in lines.columns if c not in ("file_name", "value")]
-    edges = build.tweet_edges(tweets.relation_triples(lines), keys)
+    parsed = tweets.parse_tweet_lines(lines).where(F.col("n_fields") >= 3)
+    rel = tweets.relation_line()
+    att = tweets.attribute_line()
+    subject, predicate, obj = (F.get(F.col("parts"), i) for i in range(3))
+    label = predicate_label(predicate)
     none = F.lit(None).cast("string")
-    edge_rows = edges.select(*keys, F.lit("edge").alias("kind"), "src", "dst", "label", none.alias("id"), none.alias("attr"))
-    markers = build.edge_endpoints(edges, keys).withColumn("attr", F.lit(ID_MARKER))
-    attrs = tweets.attribute_triples(lines).select(*keys, F.col("subject").alias("id"), "attr")
-    attr_rows = markers.unionByName(attrs).select(
-        *keys, F.lit("attr").alias("kind"), none.alias("src"), none.alias("dst"), none.alias("label"), "id", "attr"
+
+    def row(kind: str, src, dst, lab, vid, attr):
+        return F.struct(
+            F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"), lab.alias("label"),
+            vid.alias("id"), attr.alias("attr"),
+        )
+
+    marker = F.lit(ID_MARKER)
+    rows = F.array(
+        F.when(rel, row("edge", subject, obj, label, none, none)),
+        F.when(rel, row("attr", none, none, none, subject, marker)),
+        F.when(rel, row("attr", none, none, none, obj, marker)),
+        F.when(att, row("attr", none, none, none, subject, F.concat(label, F.lit(":"), obj))),
+    )
+    return (
+        parsed.where(rel | att)
+        .select(*keys, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r"))
+        .select(*keys, "r.kind", "r.src", "r.dst", "r.label", "r.id", "r.attr")
     )
-    return edge_rows.unionByName(attr_rows)
 
 
 def _deltas(spark: SparkSession, store: str) -> DataFrame:

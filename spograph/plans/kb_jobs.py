@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spograph.functions.weights import EXACT
 from spograph.graph import Graph, stack_kb_graph
 from spograph.operators import build, cycles, pairs, triads
 from spograph.operators.dense_ids import assign_dense_ids

@@ -12,7 +12,7 @@ carriage return or a Unicode line separator; a tweet whose text mentions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spograph.functions.labels import format_attribute, predicate_label
@@ -85,6 +85,16 @@ def tweet_line_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def relation_line(line: str = "line") -> Column:
+    """A parsed line (CR removed) that the whole-line relation filter selects."""
+    return contains_any(line, RELATION_TOKENS) & is_single_line(line)
+
+
+def attribute_line(line: str = "line") -> Column:
+    """A parsed line (CR removed) that the whole-line attribute filter selects."""
+    return contains_any(line, ATTRIBUTE_TOKENS) & is_single_line(line)
+
+
 def _selected(lines: DataFrame, tokens: tuple[str, ...], match: str) -> DataFrame:
     parsed = parse_tweet_lines(lines)
     if match == "line":
