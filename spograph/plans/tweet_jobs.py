@@ -138,11 +138,13 @@ def tweet_hub_subgraph_export(spark: SparkSession, folder: str, dest: str | None
     ``tweets_vertices``/``tweets_edges``; the document is written to ``dest``.
     """
     dest = dest or new_output_dir(spark, "hub_subgraph_export")
-    g = _graph(spark, folder)
+    # Parsed once: the views, the degrees and the subgraph all read the cached graph.
+    g = _graph(spark, folder).persist()
     g.register("tweets")
     hub = subgraphs.hub_subgraph(g)
     doc = graph_json.node_link_document(hub)
     doc.write.mode("errorifexists").parquet(f"{dest}/document")
+    g.unpersist()
     stored = spark.read.parquet(f"{dest}/document")
     stored.select("doc").write.mode("errorifexists").text(f"{dest}/json")
     return stored

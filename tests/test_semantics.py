@@ -299,3 +299,9 @@ def test_file_round_trips(spark, scratch, tweet_graph):
     assert sorted((r.id, tuple(r.attrs)) for r in g.vertices.collect()) == sorted(
         (r.id, tuple(r.attrs)) for r in tweet_graph.vertices.collect()
     )
+
+
+def test_document_size_guard(spark, tweet_graph):
+    with pytest.raises(ValueError):
+        graph_json.node_link_document(tweet_graph, max_elements=10)
+    assert graph_json.node_link_document(tweet_graph, max_elements=18).first().n_edges == 9
