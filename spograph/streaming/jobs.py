@@ -23,8 +23,26 @@ from spograph.streaming.changelog import changelog_writer, latest_values, read_c
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, node_id string, client string"
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store.
+
+    No watermark drops late files here, so state grows with the data; the
+    default store holds it in executor memory, RocksDB on local disk with
+    checkpointed snapshots.  A restarted query keeps the store it began with.
+    """
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if current in (None, DEFAULT_STATE_STORE):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of ``file_name, value`` rows from Parquet line files under ``source``."""
+    prefer_disk_state(spark)
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
