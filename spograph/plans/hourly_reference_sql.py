@@ -3,6 +3,7 @@
 from spograph.plans.tweet_reference_sql import (
     HOURLY_EDGE_LABEL_COUNTS_SQL,
     HOURLY_HUB_LISTS_SQL,
+    HOURLY_HUB_SUBGRAPHS_SQL,
     HOURLY_TOP_HASHTAGS_SQL,
     HUB_RANK_CHANGES_SQL,
     INCREMENTAL_TWEET_GRAPH_SQL,
@@ -15,6 +16,7 @@ from spograph.plans.tweet_reference_sql import (
 __all__ = [
     "HOURLY_EDGE_LABEL_COUNTS_SQL",
     "HOURLY_HUB_LISTS_SQL",
+    "HOURLY_HUB_SUBGRAPHS_SQL",
     "HOURLY_TOP_HASHTAGS_SQL",
     "HUB_RANK_CHANGES_SQL",
     "INCREMENTAL_TWEET_GRAPH_SQL",

@@ -281,3 +281,35 @@ HOURLY_TOP_HASHTAGS_SQL = TWEET_BASE + HOURLY_BASE + """
 )
 SELECT hour, hashtag, n_tweets, rank FROM ranked WHERE rank <= 10
 """
+
+HOURLY_HUB_SUBGRAPHS_SQL = TWEET_BASE + HOURLY_BASE + f"""
+, hour_attrs AS (
+    SELECT strptime(substr(regexp_extract(file_name, '[^/]*$'), 1, 10), '%Y%m%d%H') AS hour, subject, attr
+    FROM attributes WHERE {HOUR_FILE_FILTER}
+), hour_vertices AS (
+    SELECT hour, id, list_sort(list(DISTINCT attr)) AS attrs FROM (
+        SELECT hour, src AS id, 'id' AS attr FROM hour_edges
+        UNION ALL SELECT hour, dst, 'id' FROM hour_edges
+        UNION ALL SELECT hour, subject, attr FROM hour_attrs
+    ) GROUP BY hour, id
+), hour_degrees AS (
+    SELECT hour, id, count(*) AS degree FROM (
+        SELECT hour, src AS id FROM hour_edges UNION ALL SELECT hour, dst FROM hour_edges
+    ) GROUP BY hour, id
+), hour_ranked AS (
+    SELECT hour, id, row_number() OVER (PARTITION BY hour ORDER BY degree DESC, id) AS rank
+    FROM hour_degrees WHERE degree >= 3
+), hour_hubs AS (SELECT hour, id FROM hour_ranked WHERE rank <= 15),
+hub_edges AS (
+    SELECT e.* FROM hour_edges e
+    WHERE EXISTS (SELECT 1 FROM hour_hubs h WHERE h.hour = e.hour AND h.id = e.src)
+       OR EXISTS (SELECT 1 FROM hour_hubs h WHERE h.hour = e.hour AND h.id = e.dst)
+), hub_ends AS (
+    SELECT DISTINCT hour, id FROM (SELECT hour, src AS id FROM hub_edges UNION ALL SELECT hour, dst FROM hub_edges)
+)
+SELECT hour, 'edge' AS kind, src, dst, label, NULL::VARCHAR AS id, NULL::VARCHAR[] AS attrs FROM hub_edges
+UNION ALL
+SELECT v.hour, 'vertex', NULL, NULL, NULL, v.id, v.attrs FROM hour_vertices v JOIN hub_ends x ON x.hour = v.hour AND x.id = v.id
+"""
+
+APPROX_TOP_HUBS_SQL = TWEET_BASE + "SELECT id, CAST(degree AS DOUBLE) AS est_degree FROM hubs"
