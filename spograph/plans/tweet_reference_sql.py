@@ -313,3 +313,20 @@ SELECT v.hour, 'vertex', NULL, NULL, NULL, v.id, v.attrs FROM hour_vertices v JO
 """
 
 APPROX_TOP_HUBS_SQL = TWEET_BASE + "SELECT id, CAST(degree AS DOUBLE) AS est_degree FROM hubs"
+
+SAVED_GRAPH_RELOAD_SQL = r"""
+WITH d AS (
+    SELECT doc_id, replace(body, chr(92), '') AS b FROM saved_graph_docs
+), ok AS (
+    SELECT doc_id, CAST(b AS JSON) AS j FROM d
+    WHERE json_valid(b) AND json_type(CAST(b AS JSON)) = 'OBJECT'
+      AND coalesce(json_type(CAST(b AS JSON), '$.edges'), 'ARRAY') IN ('ARRAY', 'NULL')
+      AND coalesce(json_type(CAST(b AS JSON), '$.vertices'), 'ARRAY') IN ('ARRAY', 'NULL')
+)
+SELECT doc_id, 'edge' AS kind, e->>'src' AS src, e->>'dst' AS dst, e->>'attr' AS label,
+       NULL::VARCHAR AS id, NULL::VARCHAR[] AS attrs
+FROM ok, unnest(CAST(coalesce(j->'edges', '[]') AS JSON[])) AS t(e)
+UNION ALL
+SELECT doc_id, 'vertex', NULL, NULL, NULL, v->>'id', CAST(v->'attr' AS VARCHAR[])
+FROM ok, unnest(CAST(coalesce(j->'vertices', '[]') AS JSON[])) AS t(v)
+"""
