@@ -330,3 +330,43 @@ UNION ALL
 SELECT doc_id, 'vertex', NULL, NULL, NULL, v->>'id', CAST(v->'attr' AS VARCHAR[])
 FROM ok, unnest(CAST(coalesce(j->'vertices', '[]') AS JSON[])) AS t(v)
 """
+
+GRAPH_ROWS_JSON_SQL = TWEET_BASE + """
+SELECT 'edge' AS kind, CAST(to_json({'src': src, 'dst': dst, 'attr': label}) AS VARCHAR) AS json FROM edges
+UNION ALL
+SELECT 'vertex', CAST(to_json({'id': id, 'attr': attrs}) AS VARCHAR) FROM vertices
+"""
+
+TWEET_HUB_SUBGRAPH_EXPORT_SQL = TWEET_BASE + """
+, hub_edges AS (SELECT * FROM edges WHERE src IN (SELECT id FROM hubs) OR dst IN (SELECT id FROM hubs)),
+hub_vertices AS (
+    SELECT * FROM vertices WHERE id IN (SELECT src FROM hub_edges) OR id IN (SELECT dst FROM hub_edges)
+), e AS (
+    SELECT coalesce(list({'src': src, 'dst': dst, 'attr': label} ORDER BY src, dst, label), []) AS l, count(*) AS n
+    FROM hub_edges
+), v AS (
+    SELECT coalesce(list({'id': id, 'attr': attrs} ORDER BY id, attrs), []) AS l, count(*) AS n FROM hub_vertices
+)
+SELECT CAST(to_json({'edges': e.l, 'vertices': v.l}) AS VARCHAR) AS doc, e.n AS n_edges, v.n AS n_vertices FROM e, v
+"""
+
+NODE_NEIGHBORHOOD_LOOKUP_SQL = TWEET_BASE + """
+, req_edges AS (
+    SELECT r.request_id, e.src, e.dst, e.label FROM graph_requests r JOIN edges e ON e.src = r.node_id OR e.dst = r.node_id
+), req_ends AS (
+    SELECT DISTINCT request_id, id FROM (
+        SELECT request_id, src AS id FROM req_edges UNION ALL SELECT request_id, dst FROM req_edges
+    )
+), ed AS (
+    SELECT request_id, list({'src': src, 'dst': dst, 'attr': label} ORDER BY src, dst, label) AS l, count(*) AS n
+    FROM req_edges GROUP BY request_id
+), vd AS (
+    SELECT x.request_id, list({'id': v.id, 'attr': v.attrs} ORDER BY v.id, v.attrs) AS l, count(*) AS n
+    FROM req_ends x JOIN vertices v ON v.id = x.id GROUP BY x.request_id
+)
+SELECT r.request_id, r.node_id,
+       CASE WHEN ed.l IS NULL THEN '{"edges":[],"vertices":[]}'
+            ELSE CAST(to_json({'edges': ed.l, 'vertices': vd.l}) AS VARCHAR) END AS doc,
+       coalesce(ed.n, 0) AS n_edges, coalesce(vd.n, 0) AS n_vertices
+FROM graph_requests r LEFT JOIN ed ON ed.request_id = r.request_id LEFT JOIN vd ON vd.request_id = r.request_id
+"""
