@@ -149,3 +149,32 @@ SELECT predicate, count(*) AS n_facts, count(DISTINCT subject) AS n_subjects,
        count(DISTINCT object) AS n_objects, count(*) FILTER (WHERE subject = object) AS n_self_loops
 FROM facts GROUP BY predicate
 """
+
+PREDICATE_TRIAD_SCORES_SQL = KB_BASE + """
+, pe AS (SELECT predicate AS p, subject AS src, object AS dst FROM facts),
+pdeg AS (SELECT p, src AS id, count(*) AS d FROM pe GROUP BY p, src),
+pe2 AS (SELECT e.p, e.src, e.dst FROM pe e JOIN pdeg g ON g.p = e.p AND g.id = e.dst),
+pde AS (SELECT DISTINCT p, src, dst FROM pe2),
+pwalks AS (SELECT a.p, a.src AS v1, a.dst AS v2, b.dst AS v3 FROM pde a JOIN pde b ON a.p = b.p AND a.dst = b.src),
+popen AS (
+    SELECT w.* FROM pwalks w
+    WHERE NOT EXISTS (SELECT 1 FROM pde d WHERE d.p = w.p AND d.src = w.v1 AND d.dst = w.v3)
+),
+pclosed AS (
+    SELECT a.p, a.src AS v1, a.dst AS v2, b.dst AS v3
+    FROM pe2 a JOIN pe2 b ON a.p = b.p AND a.dst = b.src JOIN pe2 c ON c.p = a.p AND c.src = a.src AND c.dst = b.dst
+),
+paa AS (
+    SELECT o.p, o.v1, CAST(sum(CAST(d1.d AS HUGEINT) * d2.d * d3.d) AS DECIMAL(38,0)) AS ac
+    FROM popen o JOIN pdeg d1 ON d1.p = o.p AND d1.id = o.v1 JOIN pdeg d2 ON d2.p = o.p AND d2.id = o.v2
+    JOIN pdeg d3 ON d3.p = o.p AND d3.id = o.v3 GROUP BY o.p, o.v1
+),
+ppa AS (
+    SELECT c.p, c.v1, CAST(sum(CAST(d1.d AS HUGEINT) * d2.d * d3.d) AS DECIMAL(38,0)) AS pc
+    FROM pclosed c JOIN pdeg d1 ON d1.p = c.p AND d1.id = c.v1 JOIN pdeg d2 ON d2.p = c.p AND d2.id = c.v2
+    JOIN pdeg d3 ON d3.p = c.p AND d3.id = c.v3 GROUP BY c.p, c.v1
+)
+SELECT aa.p AS predicate, aa.v1 AS id, g.d AS outdegree, ac, pc,
+       CAST(ac AS DOUBLE) * CAST(pc AS DOUBLE) / (CAST(ac AS DOUBLE) + CAST(pc AS DOUBLE)) AS score
+FROM paa aa JOIN ppa pa ON pa.p = aa.p AND pa.v1 = aa.v1 JOIN pdeg g ON g.p = aa.p AND g.id = aa.v1
+"""
