@@ -15,8 +15,16 @@ TABLES = ("tweet_lines", "kb_fact_lines", "graph_requests", "saved_graph_docs",
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the odd tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the odd tables.
+
+    A test whose folder is missing is skipped.
+    """
+    import pytest
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables at {folder}")
+    return folder
 
 
 def _norm(v):
