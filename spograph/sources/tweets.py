@@ -71,9 +71,20 @@ def _triples(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_tweet_triples(lines: DataFrame) -> DataFrame:
-    """Every line with three fields as ``file_name, subject, predicate, object``."""
-    return _triples(parse_tweet_lines(lines))
+def read_tweet_triples(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Every line with three fields as ``file_name, subject, predicate, object``.
+
+    With ``strict`` the result raises at run time on a line whose object holds
+    further pipes, instead of keeping them in the object.
+    """
+    parsed = parse_tweet_lines(lines)
+    if strict:
+        extra = F.size(F.split(trim_trailing("line", PIPE), r"\|", -1)) > 3
+        parsed = parsed.where(
+            F.when(extra, F.raise_error(F.concat(F.lit("tweet line with more than three fields: "), F.col("value"))))
+            .otherwise(F.lit(True))
+        )
+    return _triples(parsed)
 
 
 def tweet_line_quarantine(lines: DataFrame) -> DataFrame:
