@@ -30,3 +30,9 @@ def test_scan_prunes_columns(spark, sf_small):
     assert "ReadSchema: struct<value:string>" in plan
     plan = hourly_jobs.late_tweets(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_name:string,value:string>" in plan
+
+
+def test_hubs_are_broadcast(spark, sf_small):
+    # The hub list is at most k rows: it reaches the edge table as a broadcast, not a shuffle.
+    plan = tweet_jobs.hub_subgraph(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "TakeOrderedAndProject" in plan
