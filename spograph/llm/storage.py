@@ -1,0 +1,19 @@
+"""Intermediate tables that later steps read more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from spograph.session import new_output_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    The table is computed once, outlives the executors that wrote it, and ends
+    the lineage.  A join of stored tables also lets Spark split a hot key,
+    which it can't do when one side comes straight from an aggregation.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
