@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
 from spograph.llm.pieces import PieceEncoder
 from spograph.llm.shingles import text_blocks
@@ -32,7 +33,7 @@ from spograph.session import table_path
 #: Words as the vocabulary's own splitting rule defines them.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Bytes of text encoded at once; a longer text is encoded alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Marks in the array of symbols: behind a word, and where a symbol went into the one before it.
 GAP, GONE = -1, -2
 
@@ -181,7 +182,7 @@ class ByteBpe:
             begin = found.end()
         return words + WORDS.findall(piece[begin:])
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts."""
         return self.pieces.encode(texts)
 
@@ -197,17 +198,19 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _mapped(df: DataFrame, column: str, output: StructField, work) -> DataFrame:
-    """``df`` with the column ``output`` made from ``column`` in Arrow batches."""
-    schema = StructType([*[f for f in df.schema if f.name != output.name], output])
+def _mapped(df: DataFrame, column: str, outputs: dict[str, DataType], work: Callable[[pa.Array], list]) -> DataFrame:
+    """``df`` with the columns ``outputs``, which ``work`` makes from ``column`` block by block."""
+    schema = StructType([*[f for f in df.schema if f.name not in outputs], *[StructField(*o) for o in outputs.items()]])
+    types = [to_arrow_type(kind) for kind in outputs.values()]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(column)
             for first, _, offsets in text_blocks(batch.column(at), BLOCK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
-                kept = {n: part.column(i) for i, n in enumerate(part.schema.names) if n != output.name}
-                yield pa.RecordBatch.from_pydict(kept | {output.name: work(part.column(at))})
+                made = [pa.array(*made) for made in zip(work(part.column(at)), types)]
+                kept = {n: part.column(i) for i, n in enumerate(part.schema.names) if n not in outputs}
+                yield pa.RecordBatch.from_pydict(kept | dict(zip(outputs, made)))
 
     return df.mapInArrow(apply, schema)
 
@@ -216,23 +219,37 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
     """Add the token ids of each whole text as packed binary.
 
     ``tokenizer`` is the path of the vocabulary file, readable on every
-    executor.  Null and empty texts get no ids (an empty value).
+    executor.  Null and empty texts get no ids (an empty value).  An existing
+    column named ``ids_col`` is replaced.
     """
-    work = lambda texts: pa.array(load(tokenizer).encode(texts.fill_null("").to_pylist()), pa.binary())
-    return _mapped(docs, text_col, StructField(ids_col, BinaryType()), work)
+    return _mapped(docs, text_col, {ids_col: BinaryType()}, lambda texts: [_encoded(tokenizer, texts)])
 
 
 def decode(docs: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text of packed token ids; null ids count as none."""
-    work = lambda ids: pa.array([load(tokenizer).decode(x or b"") for x in ids.to_pylist()], pa.string())
-    return _mapped(docs, ids_col, StructField(text_col, StringType()), work)
+    work = lambda ids: [[load(tokenizer).decode(x or b"") for x in ids.to_pylist()]]
+    return _mapped(docs, ids_col, {text_col: StringType()}, work)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded``, the text that the ids give, in one pass over the texts."""
+
+    def work(texts: pa.Array) -> list:
+        ids = _encoded(tokenizer, texts)
+        return [ids, [load(tokenizer).decode(x) for x in ids]]
+
+    return _mapped(docs, text_col, {"ids": BinaryType(), "decoded": StringType()}, work)
+
+
+def _encoded(tokenizer: str, texts: pa.Array) -> list[bytes]:
+    return load(tokenizer).encode(texts.fill_null("").to_pylist())
 
 
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode the ``documents`` table: token counts, and digests of the ids and of the text they give."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
-    return decode(encode(docs, tokenizer).drop("text"), tokenizer).select(
+    return encode_and_decode(docs, tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

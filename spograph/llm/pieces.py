@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import chain
 
 #: No token of a tokenizer that splits at white space crosses such a place.
 CUTS = re.compile(r" (?=\S)")
 #: Where white space follows a blank, which :func:`str.split` can't tell from a cut.
 BLANK_RUNS = re.compile(r" \s")
-#: Pieces that a Python worker remembers, about 250 bytes each; later ones are encoded each time.
-REMEMBERED = 700_000
+#: Pieces that a Python worker remembers, about 220 bytes each; later ones are encoded each time.
+REMEMBERED = 300_000
 
 
-def cut(text: str) -> list[str]:
-    """Pieces of a text; every piece but the first begins with the blank before it."""
-    if not BLANK_RUNS.search(text):
-        first, *rest = text.split(" ")
-        return [first, *[" " + piece for piece in rest]] if first else [" " + piece for piece in rest]
-    begins = [0, *[found.start() for found in CUTS.finditer(text) if found.start()]]
-    return [text[begin:end] for begin, end in zip(begins, [*begins[1:], len(text)])]
+def cut(text: str) -> list[str | tuple[str]]:
+    """Pieces of a text: the first as a tuple, the others without the blank before them."""
+    pieces: list = CUTS.split(text) if BLANK_RUNS.search(text) else text.split(" ")
+    pieces[0] = (pieces[0],)
+    return pieces
 
 
 class PieceEncoder:
@@ -27,14 +26,14 @@ class PieceEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | tuple[str], bytes] = {}
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         documents, known = [cut(text) for text in texts], self.known
         room = len(known) < REMEMBERED
-        new = list({piece for pieces in documents for piece in pieces if piece not in known})
-        known.update(zip(new, self.encode_new(new)))
-        encoded = [b"".join([known[piece] for piece in pieces]) for pieces in documents]
+        new = list(set(chain.from_iterable(documents)).difference(known))
+        known.update(zip(new, self.encode_new([p[0] if isinstance(p, tuple) else " " + p for p in new])))
+        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in documents]
         if not room:
             for piece in new:
                 del known[piece]

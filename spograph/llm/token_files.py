@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spograph.llm.pieces import PieceEncoder
 from spograph.llm.shingles import text_blocks
+from spograph.llm.storage import stored
 from spograph.session import new_output_dir, table_path
 
 #: Bytes of text in a block; a longer text has a block of its own.
@@ -56,6 +58,7 @@ class WordTokenizer:
     """The tokenizers library on whole texts, run once for each distinct piece."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -66,7 +69,10 @@ class WordTokenizer:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        lengths = [len(e.ids) for e in encoded]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4", sum(lengths)).tobytes()
+        ends = (np.cumsum(lengths) * 4).tolist()
+        return [ids[begin:end] for begin, end in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
@@ -137,6 +143,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     read = blocks.mapInArrow(documents, "shard int, doc_id bigint, place bigint, ids binary")
+    shards = stored(shards, "token_shards")  # Spark then knows its size before it plans the join
     return read.join(shards, "shard").select("doc_id", (F.col("shard_start") + F.col("place")).alias("start"), "ids")
 
 
