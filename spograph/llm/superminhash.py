@@ -15,7 +15,7 @@ import numpy as np
 
 from spograph.llm.shingles import mix
 
-_STEP = np.uint64(0xD1342543DE82EF95)
+_STEP = 0xD1342543DE82EF95
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 #: Elements whose permutations are held at once.
@@ -24,7 +24,7 @@ _PERMUTED = 1 << 20
 
 def _offers(elements: np.ndarray, step: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Values and permutation targets that the elements draw in one step."""
-    drawn = mix(elements + np.uint64(step + 1) * _STEP)
+    drawn = mix(elements + np.uint64((step + 1) * _STEP % 2**64))
     target = step + (((drawn & _LOW) * np.uint64(slots - step)) >> _HALF).astype(np.int64)
     return (np.uint64(step) << _HALF) | (drawn >> _HALF), target
 
@@ -79,5 +79,5 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     width = signature.shape[1] // bands
     keys = np.tile(np.arange(bands, dtype=np.uint64), (len(signature), 1))
     for step in range(width):
-        keys = mix(keys * _STEP + signature[:, step : bands * width : width])
+        keys = mix(keys * np.uint64(_STEP) + signature[:, step : bands * width : width])
     return keys
