@@ -142,7 +142,7 @@ def _block_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if len(docs) > 1:
             yield found()
 
-    together = blocks.join(sets, "doc").repartition("leader", "block").sortWithinPartitions("leader", "block")
+    together = blocks.join(sets.hint("merge"), "doc").repartition("leader", "block").sortWithinPartitions("leader", "block")
     return together.select("leader", "block", "doc", "elements").mapInArrow(apply, "a bigint, b bigint")
 
 
@@ -194,7 +194,7 @@ def near_groups(
     )
     courts = _courts(classes)
     compared = courts.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stored(_sets(texts.join(stored(compared, "near_compared"), "doc_id", "left_semi"), width), "near_sets")
+    sets = stored(_sets(texts.join(stored(compared, "near_compared").hint("merge"), "doc_id", "left_semi"), width), "near_sets")
 
     blocks = courts.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
     own = F.when(F.col("doc") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1))
