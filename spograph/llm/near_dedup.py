@@ -85,18 +85,23 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
     else:
         shared = _shared_counts(sets, sizes)
     near = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    root, links = list(range(len(sets))), []
+    return spanning_links(near)
+
+
+def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
+    """Fewest of the links in a symmetric table that connect the same members (union-find)."""
+    root, links = list(range(len(near))), []
 
     def find(one: int) -> int:
         while root[one] != one:
             root[one] = one = root[root[one]]
         return one
 
-    for i, j in zip(*np.nonzero(np.tril(near, -1))):
-        a, b = find(int(i)), find(int(j))
+    for i, j in zip(*(side.tolist() for side in np.nonzero(np.tril(near, -1)))):
+        a, b = find(i), find(j)
         if a != b:
             root[max(a, b)] = min(a, b)
-            links.append((int(i), int(j)))
+            links.append((i, j))
     return links
 
 
