@@ -138,6 +138,19 @@ def mix_sources(
     )
 
 
+def apply_mix(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, all columns unchanged.
+
+    Takes the options of :func:`mix_sources`.
+    """
+    names = {name: options.get(name, default) for name, default in (("id_col", "doc_id"), ("source_col", "source"))}
+    copies = mix_sources(docs, **options).where("copies > 0")
+    plan = copies.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
+    same = docs[names["id_col"]].eqNullSafe(F.col("_id")) & docs[names["source_col"]].eqNullSafe(F.col("_source"))
+    taken = docs.join(stored(plan.distinct(), "mixing_copies"), same).drop("_id", "_source")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the ``documents`` table: how many words of each document the mix takes, with its source's target."""
     return mix_sources(spark.read.parquet(table_path(folder, "documents"))).select(
