@@ -70,19 +70,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank: ``host``, ``rank``, starting from ``seeds`` (``host``, ``weight``).
+    """Personalised PageRanks: ``kind``, ``host``, ``rank``, one rank for each kind of seed.
 
-    Rank that reaches a host without links ends there.
+    ``seeds`` has ``kind``, ``host`` and ``weight``; a kind's rank moves over
+    the ``links`` of that kind.  Rank that reaches a host without links ends there.
     """
-    total = F.broadcast(seeds.agg(F.sum("weight").alias("total")))  # one row
-    start = stored(seeds.join(total).select("host", (F.col("weight") / F.col("total")).alias("rank")).where("rank > 0"), "seed_ranks")
-    ranks = start
-    for _ in range(ROUNDS):
-        moved = ranks.join(links, F.col("host") == F.col("src")).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
+    totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
+    start = seeds.join(totals, "kind").where("weight > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank"))
+    start = ranks = stored(start, "seed_ranks")
+    given = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
+    over = links.withColumnRenamed("src", "host")
+    for turn in range(1, ROUNDS + 1):
+        moved = ranks.join(over, ["kind", "host"]).select(
+            "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
         )
-        given = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
-        ranks = stored(moved.unionByName(given).groupBy("host").agg(F.sum("rank").alias("rank")), "host_ranks")
+        ranks = moved.unionByName(given).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        if turn % 4 == 0:  # short plans, few writes
+            ranks = stored(ranks, "host_ranks")
     return ranks
 
 
@@ -108,12 +112,15 @@ def judge_pages(
         hosts.agg(F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked")),
         "host_seeds",
     )
-    trust = spread(seeds.select("host", F.col("allowed").alias("weight")), links)
-    reversed_links = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
-    distrust = spread(seeds.select("host", F.col("blocked").alias("weight")), reversed_links)
-    ranks = stored(
-        trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full"), "host_trust"
+    of_kind = lambda kind, df: df.select(F.lit(kind).alias("kind"), "*")
+    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
+    ranks = spread(
+        of_kind("trust", seeds.select("host", F.col("allowed").alias("weight"))).unionByName(
+            of_kind("distrust", seeds.select("host", F.col("blocked").alias("weight")))
+        ),
+        stored(of_kind("trust", links).unionByName(of_kind("distrust", back)), "host_directions"),
     )
+    ranks = stored(ranks.groupBy("host").pivot("kind", ["trust", "distrust"]).agg(F.sum("rank")), "host_trust")
     known = judged.join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"])
     method = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return known.select("page_id", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "trust", "distrust")
