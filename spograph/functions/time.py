@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A staged tweet file is named for its UTC hour: ten digits yyyyMMddHH and ".txt".
 HOUR_FILE_NAME = r"^[0-9]{10}\.txt$"
-HOUR_FORMAT = "yyyyMMddHH"
+HOUR_FORMAT = "yyyyMMddHH Z"
 
 # Tweet creation time as written by the source, e.g. "Sat Mar 01 09:14:07 +0000 2031".
 CREATED_AT_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
@@ -31,10 +31,15 @@ def staged_hour(file_name: Column | str) -> Column:
     base = file_base_name(file_name)
     return F.when(
         base.rlike(HOUR_FILE_NAME),
-        F.try_to_timestamp(F.substring(base, 1, 10), F.lit(HOUR_FORMAT)),
+        F.try_to_timestamp(F.concat(F.substring(base, 1, 10), F.lit(" +0000")), F.lit(HOUR_FORMAT)),
     )
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(time)) / 3600) * 3600)
+
+
 def created_at_timestamp(text: Column | str) -> Column:
     """Parse a tweet creation time; text of any other shape gives null.
 

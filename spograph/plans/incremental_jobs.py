@@ -3,16 +3,15 @@
 Tweet graph: staged hours are merged one at a time in ascending order.  A
 merge appends one delta for the hour, ``hours/staged_hour=<h>/run=<id>``,
 holding its edges and one row per vertex attribute (the ``id`` marker
-included).  The delta's committed files are the merge record: Spark makes an
-output folder visible only when its write job commits, so an hour is merged
-exactly when its delta can be read.  A rerun skips merged hours and a job
-stopped midway resumes at the first hour without a delta.
+included).  The hour is then entered in the merge record; deltas without an
+entry are never read.  A rerun skips merged hours, and a job stopped midway
+resumes at the first hour without an entry.
 
-Vertices are upserted by id with merge-on-read: the vertex table is the
-latest compacted snapshot united with the attribute rows of the hours merged
-after it, grouped by id with the attribute sets united.  Each merge run ends
-with a compaction that writes a new snapshot, so an hour costs one write of
-its own size rather than a rewrite of every vertex.
+Vertices are upserted by id with merge-on-read: the vertex table is the latest
+compacted snapshot united with the attribute rows of the hours that it doesn't
+cover, so hours may arrive in any order.  Each merge run ends with a compaction
+that writes a new snapshot, so an hour costs one write of its own size rather
+than a rewrite of every vertex.
 
 Entity dictionary: new entities are appended with ids after the current
 largest, in name order, so existing ids never change and ids stay dense.
@@ -24,7 +23,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from spograph.functions.labels import ID_MARKER, predicate_label
 from spograph.graph import Graph, stack_tweet_graph
@@ -32,23 +30,17 @@ from spograph.operators import build
 from spograph.operators.dense_ids import assign_dense_ids
 from spograph.plans import tables
 from spograph.plans.hourly_jobs import stage_hourly
-from spograph.session import new_output_dir
+from spograph.session import new_output_dir, read_or_empty
 from spograph.sources import tweets
 
 STAGED_SCHEMA = "hour timestamp, file_name string, value string, staged_hour string"
-SNAPSHOT_SCHEMA = "staged_hour string, path string"
+SNAPSHOT_SCHEMA = "hours array<string>, path string"
+MERGED_SCHEMA = "staged_hour string, run string"
 DELTA_COLUMNS = "kind string, src string, dst string, label string, id string, attr string"
 DELTA_SCHEMA = DELTA_COLUMNS + ", staged_hour string, run string"
 VERTEX_SCHEMA = "id string, attrs array<string>"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def hour_delta(lines: DataFrame) -> DataFrame:
     """Changes carried by ``lines``: edge rows and ``(id, attr)`` rows, markers included.
 
@@ -85,17 +77,29 @@ def hour_delta(lines: DataFrame) -> DataFrame:
     )
 
 
+def _merged(spark: SparkSession, store: str) -> DataFrame:
+    """The merge record: each merged hour with the run that holds its delta."""
+    record = read_or_empty(spark, f"{store}/merged", MERGED_SCHEMA)
+    return record.groupBy("staged_hour").agg(F.min("run").alias("run"))
+
+
 def _deltas(spark: SparkSession, store: str) -> DataFrame:
-    """Committed deltas, one run per hour (a second run of an hour can only repeat it)."""
-    deltas = _read_or_empty(spark, f"{store}/hours", DELTA_SCHEMA)
-    chosen = deltas.groupBy("staged_hour").agg(F.min("run").alias("run"))
-    return deltas.join(chosen, ["staged_hour", "run"], "left_semi")
+    """Deltas of merged hours, one run per hour (a second run of an hour can only repeat it)."""
+    deltas = read_or_empty(spark, f"{store}/hours", DELTA_SCHEMA)
+    return deltas.join(_merged(spark, store), ["staged_hour", "run"], "left_semi")
 
 
 def merged_hours(spark: SparkSession, store: str) -> list[str]:
     """Hours merged so far, ascending (a short list: one entry per hour)."""
-    rows = _read_or_empty(spark, f"{store}/hours", DELTA_SCHEMA).select("staged_hour").distinct().collect()
-    return sorted(r.staged_hour for r in rows)
+    return sorted(r.staged_hour for r in _merged(spark, store).collect())
+
+
+def _snapshot(spark: SparkSession, store: str) -> tuple[list[str], DataFrame]:
+    """The vertex snapshot that covers most hours: those hours and its table."""
+    last = read_or_empty(spark, f"{store}/snapshots", SNAPSHOT_SCHEMA).orderBy(F.size("hours").desc(), "path").first()
+    if last is None:
+        return [], spark.createDataFrame([], VERTEX_SCHEMA)
+    return last["hours"], spark.read.schema(VERTEX_SCHEMA).parquet(last["path"])
 
 
 def _unite(vertices: DataFrame, attr_rows: DataFrame) -> DataFrame:
@@ -107,35 +111,27 @@ def stored_graph(spark: SparkSession, store: str) -> Graph:
     """The graph as of the last merged hour."""
     deltas = _deltas(spark, store)
     edges = deltas.where(F.col("kind") == "edge").select("src", "dst", "label")
-    snapshots = _read_or_empty(spark, f"{store}/snapshots", SNAPSHOT_SCHEMA).orderBy("staged_hour").collect()
-    attr_rows = deltas.where(F.col("kind") == "attr")
-    if snapshots:
-        last = snapshots[-1]
-        base = spark.read.schema(VERTEX_SCHEMA).parquet(last["path"])
-        attr_rows = attr_rows.where(F.col("staged_hour") > F.lit(last["staged_hour"]))
-    else:
-        base = spark.createDataFrame([], VERTEX_SCHEMA)
-    return Graph(_unite(base, attr_rows), edges)
+    covered, base = _snapshot(spark, store)
+    later = deltas.where((F.col("kind") == "attr") & ~F.col("staged_hour").isin(covered))
+    return Graph(_unite(base, later), edges)
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Write a vertex snapshot covering every merged hour (the upsert by id)."""
     hours = merged_hours(spark, store)
-    if not hours:
-        return
-    snapshots = _read_or_empty(spark, f"{store}/snapshots", SNAPSHOT_SCHEMA).agg(F.max("staged_hour")).first()[0]
-    if snapshots is not None and snapshots >= hours[-1]:
+    if set(hours) == set(_snapshot(spark, store)[0]):
         return
     path = f"{store}/vertices/{hours[-1]}-{uuid.uuid4().hex}"
     stored_graph(spark, store).vertices.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(hours[-1], path)], SNAPSHOT_SCHEMA).write.mode("append").parquet(f"{store}/snapshots")
+    spark.createDataFrame([(hours, path)], SNAPSHOT_SCHEMA).write.mode("append").parquet(f"{store}/snapshots")
 
 
 def merge_hour(store: str, staged_hour: str, delta: DataFrame) -> None:
-    """Append one hour's delta; visible (merged) once the write commits."""
-    delta.drop("staged_hour").write.mode("errorifexists").parquet(
-        f"{store}/hours/staged_hour={staged_hour}/run=r{uuid.uuid4().hex}"
-    )
+    """Append one hour's delta, then record the hour as merged, even if it holds no graph rows."""
+    run = f"r{uuid.uuid4().hex}"
+    delta.drop("staged_hour").write.mode("errorifexists").parquet(f"{store}/hours/staged_hour={staged_hour}/run={run}")
+    record = delta.sparkSession.createDataFrame([(staged_hour, run)], MERGED_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{store}/merged")
 
 
 def merge_staged_hours(spark: SparkSession, staged: str, store: str) -> list[str]:
@@ -165,12 +161,12 @@ def incremental_tweet_graph_merge(spark: SparkSession, folder: str, dest: str |
 
 def read_dictionary(spark: SparkSession, store: str) -> DataFrame:
     """The stored entity dictionary ``name, id``."""
-    return _read_or_empty(spark, f"{store}/dictionary", "name string, id bigint")
+    return read_or_empty(spark, f"{store}/dictionary", "name string, id bigint")
 
 
 def read_encoded_edges(spark: SparkSession, store: str) -> DataFrame:
     """Encoded facts of every applied batch: ``src, dst, label, batch`` (one run per batch)."""
-    edges = _read_or_empty(spark, f"{store}/edges", "src bigint, dst bigint, label string, batch string, run string")
+    edges = read_or_empty(spark, f"{store}/edges", "src bigint, dst bigint, label string, batch string, run string")
     chosen = edges.groupBy("batch").agg(F.min("run").alias("run"))
     return edges.join(chosen, ["batch", "run"], "left_semi").drop("run")
 

@@ -13,20 +13,7 @@ LINE_SCHEMA = "file_name string, value string"
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored line table (Parquet with ``file_name`` and ``value``)."""
-    return spread(spark.read.parquet(path).select("file_name", "value"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over all cores when it arrives in fewer partitions.
-
-    A large table is stored in many files and scans in many partitions, and is
-    returned unchanged.  A table kept in a few unsplittable files would leave
-    the parsing to a few tasks; it is redistributed round-robin first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(path).select("file_name", "value")
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
@@ -45,12 +32,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], root: str | Non
 
 
 def stream_source_path(path: str) -> str:
-    """Path a file stream source accepts for ``path``.
+    """Path a file stream source accepts for ``path``, a folder or a single file.
 
-    A stream source lists a folder or a glob.  A table stored as a single file is
-    matched through a glob that names exactly that file.
+    A stream source lists a folder or what a glob matches, so the path is given
+    as a glob that matches exactly itself; a glob is returned unchanged.
     """
-    if os.path.isfile(path):
-        head, tail = os.path.split(path)
-        return os.path.join(head, tail[:-1] + "[" + tail[-1] + "]")
-    return path
+    path = path.rstrip("/")
+    if re.search(r"[*?\[{]", path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"

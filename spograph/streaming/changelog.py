@@ -11,7 +11,6 @@ per key, the value of the latest batch: exactly the final aggregate.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from spograph.session import read_or_empty
+
 
 def changelog_writer(out: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's updated rows to ``out``."""
@@ -39,9 +40,7 @@ def _log_schema(row_schema: StructType) -> StructType:
 def read_changelog(spark: SparkSession, out: str, row_schema: StructType) -> DataFrame:
     """All committed rows of one attempt per batch, with ``batch_id``."""
     schema = _log_schema(row_schema)
-    if not os.path.isdir(out) or not any(n.startswith("batch_id=") for n in os.listdir(out)):
-        return spark.createDataFrame([], schema).drop("run")
-    log = spark.read.schema(schema).parquet(out)
+    log = read_or_empty(spark, out, schema)
     chosen = log.groupBy("batch_id").agg(F.min("run").alias("run"))
     return log.join(chosen, ["batch_id", "run"], "left_semi").drop("run")
 

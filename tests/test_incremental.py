@@ -31,6 +31,37 @@ def test_hour_merges_equal_a_full_build_and_resume(spark, sf_small, scratch):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_hours_merge_in_any_order(spark, scratch):
+    # Made-up lines; the second hour holds no graph rows.
+    rows = {"2031030101": "t1|tweet_user_id|u1", "2031030102": "no graph row", "2031030103": "t3|tweet_user_id|u3"}
+    lines = spark.createDataFrame([(f"tweets/{h}.txt", v) for h, v in rows.items()], "file_name string, value string")
+    store = f"{scratch}/store"
+    for number, hours in enumerate((["2031030103"], ["2031030102"], ["2031030101"])):
+        part = lines.where(F.substring("file_name", 8, 10).isin(hours))
+        hourly_jobs.stage_hourly(part, f"{scratch}/{number}")
+        assert incremental_jobs.merge_staged_hours(spark, f"{scratch}/{number}/staged", store) == hours
+    assert incremental_jobs.merged_hours(spark, store) == sorted(rows)
+    got = stack_tweet_graph(incremental_jobs.stored_graph(spark, store))
+    assert spark_rows(got) == spark_rows(stack_tweet_graph(build.tweet_graph(lines)))
+
+
+def test_staging_twice_changes_nothing_in_any_time_zone(spark, scratch):
+    # Made-up lines; clocks in New York go forward between the two hours.
+    lines = spark.createDataFrame(
+        [("tweets/2031030906.txt", "a|b|c"), ("tweets/2031030907.txt", "d|e|f"), ("tweets/latest.txt", "g|h|i")],
+        "file_name string, value string",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for _ in range(2):
+            hourly_jobs.stage_hourly(lines, scratch)
+            staged = hourly_jobs.read_staged(spark, scratch).select("value", F.unix_seconds("hour").alias("s")).collect()
+            assert sorted(tuple(row) for row in staged) == [("a|b|c", 1930802400), ("d|e|f", 1930806000)]
+            assert hourly_jobs.read_quarantine(spark, scratch).collect() == [("tweets/latest.txt", "g|h|i")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_dictionary_upsert_keeps_ids(spark, scratch):
     # Made-up facts in two arrival batches.
     def facts(rows):

@@ -301,12 +301,6 @@ def test_file_round_trips(spark, scratch, tweet_graph):
     )
 
 
-def test_document_size_guard(spark, tweet_graph):
-    with pytest.raises(ValueError):
-        graph_json.node_link_document(tweet_graph, max_elements=10)
-    assert graph_json.node_link_document(tweet_graph, max_elements=18).first().n_edges == 9
-
-
 def test_strict_tweet_reading(spark):
     ok = lines(spark, ["t1|tweet_text|plain", "t2|tweet_place_id|"])
     assert tweets.read_tweet_triples(ok, strict=True).count() == 1

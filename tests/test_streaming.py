@@ -43,7 +43,7 @@ def _two_arrivals(spark, lines, landing, first, second, run, dest):
 
 def test_total_degrees_restart(spark, sf_small, scratch, tweet_landing):
     lines, landing, first, second = tweet_landing
-    dest = os.path.join(scratch, "out")
+    dest = f"file://{scratch}/out"  # a URI, as shared storage has
     _two_arrivals(spark, lines, landing, first, second, jobs.run_total_degrees, dest)
     assert spark_rows(jobs.total_degrees_result(spark, dest)) == spark_rows(tweet_jobs.tweet_total_degrees(spark, sf_small))
 
