@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from spograph.functions.labels import ID_MARKER, predicate_label
 from spograph.graph import Graph
 from spograph.operators.dense_ids import assign_dense_ids
+from spograph.session import stored
 from spograph.sources.kb import read_kb_facts
-from spograph.sources.tweets import attribute_triples, relation_triples
+from spograph.sources.tweets import (
+    attribute_line,
+    attribute_triples,
+    parse_tweet_lines,
+    relation_line,
+    relation_triples,
+)
 
 
 def tweet_edges(relations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +66,52 @@ def tweet_graph(lines: DataFrame, keys: Sequence[str] = (), match: str = "line")
     return Graph(vertices, edges)
 
 
+def tweet_graph_rows(lines: DataFrame) -> DataFrame:
+    """What ``lines`` add to the tweet graph: edge rows and ``(id, attr)`` rows, markers included.
+
+    One pass: every line is parsed once and yields its edge and endpoint
+    markers if it is a relation line, and its attribute if it is an attribute
+    line (a line can be both).  Other columns of ``lines`` (the staged hour)
+    are carried along.
+    """
+    keys = [c for c in lines.columns if c not in ("file_name", "value")]
+    parsed = parse_tweet_lines(lines).where(F.col("n_fields") >= 3)
+    rel = relation_line()
+    att = attribute_line()
+    subject, predicate, obj = (F.get(F.col("parts"), i) for i in range(3))
+    label = predicate_label(predicate)
+    none = F.lit(None).cast("string")
+
+    def row(kind: str, src, dst, lab, vid, attr):
+        return F.struct(
+            F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"), lab.alias("label"),
+            vid.alias("id"), attr.alias("attr"),
+        )
+
+    marker = F.lit(ID_MARKER)
+    rows = F.array(
+        F.when(rel, row("edge", subject, obj, label, none, none)),
+        F.when(rel, row("attr", none, none, none, subject, marker)),
+        F.when(rel, row("attr", none, none, none, obj, marker)),
+        F.when(att, row("attr", none, none, none, subject, F.concat(label, F.lit(":"), obj))),
+    )
+    return (
+        parsed.where(rel | att)
+        .select(*keys, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r"))
+        .select(*keys, "r.kind", "r.src", "r.dst", "r.label", "r.id", "r.attr")
+    )
+
+
+def stored_tweet_graph(lines: DataFrame) -> Graph:
+    """The graph of :func:`tweet_graph` from one stored pass over the lines, for jobs that read it more than once."""
+    rows = stored(tweet_graph_rows(lines.select("value")), "tweet_graph_rows")
+    attributes = rows.where(F.col("kind") == "attr").groupBy("id")
+    return Graph(
+        attributes.agg(F.array_sort(F.collect_set("attr")).alias("attrs")),
+        rows.where(F.col("kind") == "edge").select("src", "dst", "label"),
+    )
+
+
 def influence_edges(facts: DataFrame, predicate: str = "<influences>") -> DataFrame:
     """``src, dst`` per fact with exactly this predicate; repeats and self-loops kept."""
     return facts.where(F.col("predicate") == F.lit(predicate)).select(

@@ -36,12 +36,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spograph.functions.weights import EXACT, balance_score, exact, triad_weight
-from spograph.session import checkpointed
+from spograph.session import stored
 
 
 def _k(keys: Sequence[str]) -> list[str]:
@@ -49,15 +48,13 @@ def _k(keys: Sequence[str]) -> list[str]:
 
 
 def out_degree_table(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys..., id, outdegree`` of every vertex with an out-edge, cached.
+    """``keys..., id, outdegree`` of every vertex with an out-edge, stored.
 
-    Both triad kinds and the score read it, so it is computed once.
+    Both triad kinds and the score read it, so it is computed once.  Stored, it
+    also lets Spark split the joins with vertices that many edges point to.
     """
-    return (
-        edges.groupBy(*keys, F.col("src").alias("id"))
-        .agg(F.count(F.lit(1)).alias("outdegree"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    degrees = edges.groupBy(*keys, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdegree"))
+    return stored(degrees, "out_degrees")
 
 
 def pair_table(edges: DataFrame, degrees: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +63,7 @@ def pair_table(edges: DataFrame, degrees: DataFrame, keys: Sequence[str] = ()) -
     Columns ``keys..., src, dst, n, d_src, d_dst``: ``n`` counts parallel
     edges; pairs into a sink are dropped since a sink never takes part.  The
     table feeds every later step (walks, triangles, self-loop cases), so it is
-    checkpointed to the shared folder: it is computed once, later plans start
+    stored in the shared folder: it is computed once, later plans start
     from it instead of from the raw lines, and a lost executor does not send
     the work back to the parser.
     """
@@ -74,7 +71,7 @@ def pair_table(edges: DataFrame, degrees: DataFrame, keys: Sequence[str] = ()) -
     pairs = edges.groupBy(*k, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
     d_src = degrees.select(*k, F.col("id").alias("src"), F.col("outdegree").alias("d_src"))
     d_dst = degrees.select(*k, F.col("id").alias("dst"), F.col("outdegree").alias("d_dst"))
-    return checkpointed(pairs.join(d_src, [*k, "src"]).join(d_dst, [*k, "dst"]))
+    return stored(pairs.join(d_src, [*k, "src"]).join(d_dst, [*k, "dst"]), "triad_pairs")
 
 
 def walk_weights(pairs: DataFrame, keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:
@@ -87,7 +84,7 @@ def walk_weights(pairs: DataFrame, keys: Sequence[str] = (), distinct: bool = Tr
     mult = (lambda c: exact(c) * exact("n")) if not distinct else exact
     reach = pairs.groupBy(*k, F.col("src").alias("dst")).agg(F.sum(mult("d_dst")).alias("reach"))
     return (
-        pairs.join(reach, [*k, "dst"])
+        pairs.join(stored(reach, "triad_reach"), [*k, "dst"])
         .groupBy(*k, F.col("src").alias("v1"))
         .agg((exact(F.max("d_src")) * F.sum(mult("d_dst") * F.col("reach"))).cast(EXACT).alias("walk_weight"))
     )
@@ -140,11 +137,8 @@ def triangles(upairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     lowest-ranked vertex, from two of its higher-ranked neighbours.
     """
     k = _k(keys)
-    udeg = (
-        upairs.select(*k, F.explode(F.array("x", "y")).alias("v"))
-        .groupBy(*k, "v")
-        .agg(F.count(F.lit(1)).alias("r"))
-    )
+    ends = upairs.select(*k, F.explode(F.array("x", "y")).alias("v"))
+    udeg = stored(ends.groupBy(*k, "v").agg(F.count(F.lit(1)).alias("r")), "triangle_ranks")
     ranked = upairs.join(
         udeg.select(*k, F.col("v").alias("x"), F.col("r").alias("r_x")), [*k, "x"]
     ).join(udeg.select(*k, F.col("v").alias("y"), F.col("r").alias("r_y")), [*k, "y"])
@@ -153,8 +147,8 @@ def triangles(upairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     def pick(low: str, high: str) -> Column:
         return F.when(x_low, F.col(low)).otherwise(F.col(high))
 
-    # Read three times below (two wedge sides and the closing edge): checkpointed.
-    oriented = checkpointed(ranked.select(
+    # Read three times below (two wedge sides and the closing edge): stored.
+    oriented = stored(ranked.select(
         *k,
         pick("x", "y").alias("lo"),
         pick("y", "x").alias("hi"),
@@ -163,7 +157,7 @@ def triangles(upairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         pick("n_yx", "n_xy").alias("n_hl"),
         pick("d_x", "d_y").alias("d_lo"),
         pick("d_y", "d_x").alias("d_hi"),
-    ))
+    ), "triangle_edges")
     first = oriented.select(
         *k,
         F.col("lo").alias("a"),

@@ -24,14 +24,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spograph.functions.labels import ID_MARKER, predicate_label
 from spograph.graph import Graph, stack_tweet_graph
 from spograph.operators import build
 from spograph.operators.dense_ids import assign_dense_ids
 from spograph.plans import tables
 from spograph.plans.hourly_jobs import stage_hourly
 from spograph.session import new_output_dir, read_or_empty
-from spograph.sources import tweets
 
 STAGED_SCHEMA = "hour timestamp, file_name string, value string, staged_hour string"
 SNAPSHOT_SCHEMA = "hours array<string>, path string"
@@ -41,42 +39,6 @@ DELTA_SCHEMA = DELTA_COLUMNS + ", staged_hour string, run string"
 VERTEX_SCHEMA = "id string, attrs array<string>"
 
 
-def hour_delta(lines: DataFrame) -> DataFrame:
-    """Changes carried by ``lines``: edge rows and ``(id, attr)`` rows, markers included.
-
-    One pass: every line is parsed once and yields its edge and endpoint
-    markers if it is a relation line, and its attribute if it is an attribute
-    line (a line can be both).  Other columns of ``lines`` (the staged hour)
-    are carried along.
-    """
-    keys = [c for c in lines.columns if c not in ("file_name", "value")]
-    parsed = tweets.parse_tweet_lines(lines).where(F.col("n_fields") >= 3)
-    rel = tweets.relation_line()
-    att = tweets.attribute_line()
-    subject, predicate, obj = (F.get(F.col("parts"), i) for i in range(3))
-    label = predicate_label(predicate)
-    none = F.lit(None).cast("string")
-
-    def row(kind: str, src, dst, lab, vid, attr):
-        return F.struct(
-            F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"), lab.alias("label"),
-            vid.alias("id"), attr.alias("attr"),
-        )
-
-    marker = F.lit(ID_MARKER)
-    rows = F.array(
-        F.when(rel, row("edge", subject, obj, label, none, none)),
-        F.when(rel, row("attr", none, none, none, subject, marker)),
-        F.when(rel, row("attr", none, none, none, obj, marker)),
-        F.when(att, row("attr", none, none, none, subject, F.concat(label, F.lit(":"), obj))),
-    )
-    return (
-        parsed.where(rel | att)
-        .select(*keys, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r"))
-        .select(*keys, "r.kind", "r.src", "r.dst", "r.label", "r.id", "r.attr")
-    )
-
-
 def _merged(spark: SparkSession, store: str) -> DataFrame:
     """The merge record: each merged hour with the run that holds its delta."""
     record = read_or_empty(spark, f"{store}/merged", MERGED_SCHEMA)
@@ -140,7 +102,7 @@ def merge_staged_hours(spark: SparkSession, staged: str, store: str) -> list[str
     hours = sorted(r.staged_hour for r in lines.select("staged_hour").distinct().collect())
     done = set(merged_hours(spark, store))
     # One plan for all hours; each merge filters it to one hour's partition.
-    delta = hour_delta(lines)
+    delta = build.tweet_graph_rows(lines)
     merged = []
     for h in hours:
         if h in done:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +12,23 @@ from spograph.functions.labels import attribute_map, join_attributes
 from spograph.graph import Graph, stack_tweet_graph
 from spograph.operators import build, degrees, motifs, pairs, subgraphs
 from spograph.plans import tables
-from spograph.session import new_output_dir
-from spograph.sources import graph_json, tweets
+from spograph.session import new_output_dir, stored
+from spograph.sources import graph_json, kb, tweets
 
 # Vertex looked up when no node is given: a much-mentioned account.
 DEFAULT_NODE = "9921003"
+#: Two edges from one vertex to another.
+TWO_RELATIONS = (("a", "first", "b"), ("a", "second", "b"))
 
 
 def _graph(spark: SparkSession, folder: str) -> Graph:
     return build.tweet_graph(tables.tweet_lines(spark, folder))
 
 
+def _stored_graph(spark: SparkSession, folder: str) -> Graph:
+    return build.stored_tweet_graph(tables.tweet_lines(spark, folder))
+
+
 def read_tweet_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Every tweet line with three fields as ``file_name, subject, predicate, object``."""
     return tweets.read_tweet_triples(tables.tweet_lines(spark, folder))
@@ -64,11 +73,11 @@ def tweet_graph_build(spark: SparkSession, folder: str, dest: str | None = None)
     folder under the shared folder by default) and the result is read back.
     """
     dest = dest or new_output_dir(spark, "tweet_graph")
-    g = _graph(spark, folder)
+    g = _stored_graph(spark, folder)
     g.edges.write.mode("errorifexists").parquet(f"{dest}/edges")
     g.vertices.write.mode("errorifexists").parquet(f"{dest}/vertices")
-    stored = Graph(spark.read.parquet(f"{dest}/vertices"), spark.read.parquet(f"{dest}/edges"))
-    return stack_tweet_graph(stored)
+    written = Graph(spark.read.parquet(f"{dest}/vertices"), spark.read.parquet(f"{dest}/edges"))
+    return stack_tweet_graph(written)
 
 
 def tweet_total_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +112,7 @@ def top_hubs(spark: SparkSession, folder: str, k: int = 15, min_degree: int = 3)
 
 def hub_subgraph(spark: SparkSession, folder: str, k: int = 15, min_degree: int = 3) -> DataFrame:
     """Every edge touching a top hub, with its endpoint vertices, stacked."""
-    return stack_tweet_graph(subgraphs.hub_subgraph(_graph(spark, folder), k, min_degree))
+    return stack_tweet_graph(subgraphs.hub_subgraph(_stored_graph(spark, folder), k, min_degree))
 
 
 def node_neighborhood(spark: SparkSession, folder: str, node_id: str = DEFAULT_NODE) -> DataFrame:
@@ -124,11 +133,11 @@ def joined_vertex_attributes(spark: SparkSession, folder: str) -> DataFrame:
 def graph_rows_json(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """The tweet graph as JSON lines, one object per row, written to a folder."""
     dest = dest or new_output_dir(spark, "graph_rows_json")
-    rows = graph_json.graph_rows_json(_graph(spark, folder))
+    rows = graph_json.graph_rows_json(_stored_graph(spark, folder))
     rows.write.mode("errorifexists").parquet(f"{dest}/rows")
-    stored = spark.read.parquet(f"{dest}/rows")
-    graph_json.write_json_lines(stored, f"{dest}/json")
-    return stored
+    written = spark.read.parquet(f"{dest}/rows")
+    graph_json.write_json_lines(written, f"{dest}/json")
+    return written
 
 
 def tweet_hub_subgraph_export(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -138,16 +147,15 @@ def tweet_hub_subgraph_export(spark: SparkSession, folder: str, dest: str | None
     ``tweets_vertices``/``tweets_edges``; the document is written to ``dest``.
     """
     dest = dest or new_output_dir(spark, "hub_subgraph_export")
-    # Parsed once: the views, the degrees and the subgraph all read the cached graph.
-    g = _graph(spark, folder).persist()
+    # Parsed once: the views, the degrees and the subgraph all read the stored graph.
+    g = _stored_graph(spark, folder)
     g.register("tweets")
     hub = subgraphs.hub_subgraph(g)
     doc = graph_json.node_link_document(hub)
     doc.write.mode("errorifexists").parquet(f"{dest}/document")
-    g.unpersist()
-    stored = spark.read.parquet(f"{dest}/document")
-    stored.select("doc").write.mode("errorifexists").text(f"{dest}/json")
-    return stored
+    written = spark.read.parquet(f"{dest}/document")
+    written.select("doc").write.mode("errorifexists").text(f"{dest}/json")
+    return written
 
 
 def node_neighborhood_lookup(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -159,7 +167,7 @@ def node_neighborhood_lookup(spark: SparkSession, folder: str, dest: str | None
     ``dest/answers`` and read back.
     """
     dest = dest or new_output_dir(spark, "neighborhood_lookup")
-    g = _graph(spark, folder)
+    g = _stored_graph(spark, folder)
     requests = tables.graph_requests(spark, folder).select("request_id", "node_id")
     nodes = requests.where(F.col("node_id").isNotNull()).select("node_id")
     edges = subgraphs.request_edges(g.edges, nodes)
@@ -235,17 +243,35 @@ def co_linked_entity_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.shared_source_pairs(_graph(spark, folder).edges, "src", "dst", "b", "c", "n_sources")
 
 
-def motif_match(spark: SparkSession, folder: str) -> DataFrame:
-    """A general motif on the tweet graph: tweets whose author they also mention.
-
-    Pattern ``(t)-[by]->(u); (t)-[at]->(u)`` with the two edges labelled as
-    authorship and mention; both tweet and account must be graph vertices.
+def motif_match(
+    spark: SparkSession,
+    folder: str,
+    pattern: Sequence[motifs.Edge] = TWO_RELATIONS,
+    absent: Sequence[tuple[str, str]] = (),
+    graphs: Sequence[str] = ("tweets", "facts"),
+    where: str | None = "first.label < second.label",
+) -> DataFrame:
+    """Match a pattern against the tweet graph, the graph of all facts, or each of them.
+
+    ``pattern`` and ``absent`` are those of :func:`motifs.match_motif`; ``where``
+    is a condition on the named vertices (``id``) and edges (``src, dst,
+    label``).  ``graph`` names the graph of each match.  By default: vertices
+    that one vertex is linked to by two different relations, such as an author
+    whom the tweet also mentions.
     """
-    g = _graph(spark, folder)
-    found = motifs.match_motif(g, [("t", "by", "u"), ("t", "at", "u")])
-    return found.where(
-        (F.col("by.label") == F.lit("user_id")) & (F.col("at.label") == F.lit("mentions_id"))
-    )
+    edges = {
+        "tweets": lambda: _graph(spark, folder).edges,
+        "facts": lambda: kb.read_kb_facts(tables.kb_fact_lines(spark, folder)).select(
+            F.col("subject").alias("src"), F.col("object").alias("dst"), F.col("predicate").alias("label")
+        ),
+    }
+    found = []
+    for name in graphs:
+        links = stored(edges[name](), "motif_edges")
+        vertices = stored(build.edge_endpoints(links).distinct(), "motif_vertices")
+        matches = motifs.match_motif(Graph(vertices, links), pattern, absent)
+        found.append((matches.where(where) if where else matches).select(F.lit(name).alias("graph"), "*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def approx_top_hubs(spark: SparkSession, folder: str, k: int = 15, min_degree: int = 3) -> DataFrame:

@@ -49,6 +49,18 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/spograph/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    The table is computed once, outlives the executors that wrote it, and ends
+    the lineage.  A join of stored tables also lets Spark split a hot key,
+    which it can't do when one side comes straight from an aggregation on it.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, table: str) -> str:
     """Path of a named table stored as Parquet in ``folder``."""
     return os.path.join(folder, f"{table}.parquet")

@@ -19,7 +19,7 @@ def test_hour_merges_equal_a_full_build_and_resume(spark, sf_small, scratch):
     # Merge three hours by hand, as a run that stopped early would have.
     all_lines = spark.read.schema(incremental_jobs.STAGED_SCHEMA).parquet(staged).select("file_name", "value", "staged_hour")
     hours = sorted(r.staged_hour for r in all_lines.select("staged_hour").distinct().collect())
-    delta = incremental_jobs.hour_delta(all_lines)
+    delta = build.tweet_graph_rows(all_lines)
     for h in hours[:3]:
         incremental_jobs.merge_hour(store, h, delta.where(F.col("staged_hour") == h))
     incremental_jobs.compact(spark, store)

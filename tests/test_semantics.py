@@ -13,6 +13,7 @@ from spograph.functions import balance_score, predicate_label
 from spograph.graph import Graph
 from spograph.operators import build, cycles, degrees, motifs, subgraphs, triads
 from spograph.operators.dense_ids import assign_dense_ids
+from spograph.plans import tweet_jobs
 from spograph.sources import graph_json, kb, tweets
 
 TWEETS = [
@@ -107,6 +108,34 @@ def test_general_motif_matches_forks(tweet_graph):
         motifs.match_motif(tweet_graph, [("a", None, "b"), ("c", None, "d")])
 
 
+def test_triad_motifs_match_the_triad_listing(spark):
+    edges = build.influence_edges(kb.read_kb_facts(fact_lines(spark, FACTS)))
+    outdegrees = triads.out_degree_table(edges)
+    pairs = triads.pair_table(edges, outdegrees)
+    g = Graph(outdegrees.select("id"), edges)  # only vertices with out-edges take part
+    walk = [("v1", None, "v2"), ("v2", None, "v3")]
+    ends = lambda df: sorted(tuple(row) for row in df.select("v1.id", "v2.id", "v3.id").collect())
+    rows = lambda df: sorted(tuple(row) for row in df.select("v1", "v2", "v3").collect())
+    assert ends(motifs.match_motif(g, [*walk, ("v1", None, "v3")])) == rows(triads.closed_triads(pairs)) != []
+    assert ends(motifs.match_motif(g, walk, absent=[("v1", "v3")])) == rows(triads.open_triads(pairs)) != []
+
+
+def test_motif_query_takes_a_pattern_and_a_graph(spark, sf_small):
+    found = tweet_jobs.motif_match(spark, sf_small)
+    assert found.columns == ["graph", "a", "first", "b", "second"]
+    assert found.where("graph = 'tweets'").count() > 0
+    forks = tweet_jobs.motif_match(spark, sf_small, [("a", "ab", "b"), ("a", "ac", "c")], graphs=["tweets"], where=None)
+    assert forks.count() == tweet_jobs.forks(spark, sf_small).count()
+
+
+def test_published_views(spark, sf_small):
+    doc = tweet_jobs.tweet_hub_subgraph_export(spark, sf_small).first()
+    assert spark.table("tweets_edges").count() == tweet_jobs.tweet_edges(spark, sf_small).count()
+    assert spark.table("tweets_vertices").count() == tweet_jobs.vertex_attribute_sets(spark, sf_small).count()
+    tweet_jobs.author_forks_report(spark, sf_small)
+    assert spark.table("hubs_edges").count() == len(json.loads(doc["doc"])["edges"]) > 0
+
+
 def test_pipe_in_text_and_short_lines(spark):
     rows = tweets.read_tweet_triples(lines(spark, ["t9|tweet_text|a|b", "t9|tweet_place_id|", "", "x|y\r"])).collect()
     assert [(r.subject, r.predicate, r.object) for r in rows] == [("t9", "tweet_text", "a|b")]
