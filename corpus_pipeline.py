@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spograph.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup
-from spograph.llm.storage import stored
-from spograph.session import table_path
+from spograph.session import stored, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

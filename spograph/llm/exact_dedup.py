@@ -11,8 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spograph.llm.storage import stored
-from spograph.session import table_path
+from spograph.session import stored, table_path
 
 
 def ascii_lower(text: Column) -> Column:

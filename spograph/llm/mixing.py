@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spograph.llm.storage import stored
-from spograph.session import table_path
+from spograph.session import stored, table_path
 
 #: Positions have two levels of this many bits: 1,048,576 steps for each source.
 BUCKET_BITS = 10

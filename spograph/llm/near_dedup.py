@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from spograph.llm.components import components
 from spograph.llm.shingles import mix, shingle_hashes, shingle_sets, text_blocks, word_hashes
-from spograph.llm.storage import stored
 from spograph.llm.superminhash import band_keys, signatures
-from spograph.session import table_path
+from spograph.session import stored, table_path
 
 BANDS, SLOTS = 21, 63
 #: Classes of a court that are compared with each other at once.

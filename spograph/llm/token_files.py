@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from spograph.llm.pieces import PieceEncoder
 from spograph.llm.shingles import text_blocks
-from spograph.llm.storage import stored
-from spograph.session import new_output_dir, table_path
+from spograph.session import new_output_dir, stored, table_path
 
 #: Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 4 << 20

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spograph.llm.exact_dedup import ascii_lower
-from spograph.llm.storage import stored
-from spograph.session import table_path
+from spograph.session import stored, table_path
 
 #: Rules as (host and path, verdict).
 RULES = (

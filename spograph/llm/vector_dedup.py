@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from spograph.llm.components import components
 from spograph.llm.near_dedup import spanning_links
-from spograph.llm.storage import stored
-from spograph.session import table_path
+from spograph.session import stored, table_path
 
 #: Hash tables, and buckets that a vector visits in each.
 TABLES, PROBES = 12, 3
