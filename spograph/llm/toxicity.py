@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spograph.llm.labelled import fold, labelled_sample
+from spograph.llm.labelled import fold, sample_by_labels
 from spograph.session import table_path
 
 #: Terms that name people by the same trait; any of a line can stand for another.
@@ -158,7 +158,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score the ``documents`` table for toxicity, learning from four fifths of the labels."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", F.col("toxic").alias("label"))
-    model = fit(labelled_sample(docs.join(labels.where(fold("doc_id", 5) != 0), "doc_id"), SAMPLE))
+    model = fit(sample_by_labels(docs, labels.where(fold("doc_id", 5) != 0), SAMPLE))
     return score_texts(docs, model).select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
