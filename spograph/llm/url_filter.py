@@ -51,7 +51,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between hosts: ``src``, ``dst`` and ``share``, the part of the source's links that go there.
+    """Links between hosts: ``src``, ``dst`` and ``count``.
 
     ``pages`` has ``host`` and ``html``.  Besides its own links, a host and its
     parent domain link to each other, as both are run by the same people.
@@ -63,22 +63,24 @@ def host_links(pages: DataFrame) -> DataFrame:
     up = pages.select(F.col("host").alias("src"), parent.alias("dst")).where("dst <> ''").distinct()
     both = up.unionByName(up.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     counted = linked.unionByName(both).where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").count()
-    counted = stored(counted, "host_links")
-    totals = stored(counted.groupBy("src").agg(F.sum("count").alias("total")), "host_link_totals")
-    return stored(counted.join(totals, "src").select("src", "dst", (F.col("count") / F.col("total")).alias("share")), "host_shares")
+    return stored(counted, "host_links")
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRanks: ``kind``, ``host``, ``rank``, one rank for each kind of seed.
 
     ``seeds`` has ``kind``, ``host`` and ``weight``; a kind's rank moves over
-    the ``links`` of that kind.  Rank that reaches a host without links ends there.
+    the ``links`` of that kind (``kind``, ``src``, ``dst``, ``count``), shared
+    out by the counts of all links from the same ``src``, so none is made on
+    the way.  Rank that reaches a host without links ends there.
     """
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = seeds.join(totals, "kind").where("weight > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank"))
     start = ranks = stored(start, "seed_ranks")
     given = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
-    over = links.withColumnRenamed("src", "host")
+    outgoing = stored(links.groupBy("kind", "src").agg(F.sum("count").alias("total")), "host_link_totals")
+    share = (F.col("count") / F.col("total")).alias("share")
+    over = stored(links.join(outgoing, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", share), "host_shares")
     for turn in range(1, ROUNDS + 1):
         moved = ranks.join(over, ["kind", "host"]).select(
             "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
@@ -112,7 +114,7 @@ def judge_pages(
         "host_seeds",
     )
     of_kind = lambda kind, df: df.select(F.lit(kind).alias("kind"), "*")
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
+    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "count")
     ranks = spread(
         of_kind("trust", seeds.select("host", F.col("allowed").alias("weight"))).unionByName(
             of_kind("distrust", seeds.select("host", F.col("blocked").alias("weight")))

@@ -110,6 +110,17 @@ def test_page_rules_and_spread(spark):
     }
 
 
+def test_distrust_is_shared_out_among_linking_hosts(spark):
+    # Made-up pages: twenty hosts link to one with a blocked page, a trusted host links to ten of them.
+    fans = [(i, f"https://fan{i}.org/", '<a href="https://popular.net/">') for i in range(20)]
+    praise = "".join(f'<a href="https://fan{i}.org/">' for i in range(10))
+    pages = [*fans, (20, "https://popular.net/es/1", ""), (21, "https://news.com/", praise)]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    rows = {row.page_id: row for row in got}
+    assert abs(sum(rows[i].distrust for i in range(20)) - 0.85 * rows[20].distrust) < 1e-9
+    assert [rows[i].verdict for i in range(20)] == ["allow"] * 10 + ["block"] * 10
+
+
 def test_tool_calls_are_linked(spark):
     # A made-up conversation: a result before its call, one without a call, a bad argument.
     rows = [
