@@ -4,7 +4,8 @@ The longest rule that fits a page decides.  Other pages are judged by their
 host: trust starts at hosts with allowed pages and follows links; distrust
 starts at hosts with blocked pages and follows links backwards, since linking
 to a bad host is a bad sign.  Both are personalised PageRanks, and a host is
-blocked when it holds more distrust than trust.
+blocked when it holds more distrust than trust.  A host without links to or
+from others is blocked when it has more blocked than allowed pages.
 """
 
 from __future__ import annotations
@@ -53,16 +54,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between hosts: ``src``, ``dst`` and ``count``.
 
-    ``pages`` has ``host`` and ``html``.  Besides its own links, a host and its
-    parent domain link to each other, as both are run by the same people.
+    ``pages`` has ``host`` and ``html``.  Only links found in pages count: a
+    shared parent domain doesn't tell who runs a host.
     """
     target = F.explode(F.regexp_extract_all("html", F.lit(HREF), F.lit(1)))
     linked = pages.select(F.col("host").alias("src"), target.alias("url"))
     linked = linked.select("src", host_of(F.concat(F.lit("x:"), F.regexp_replace("url", "^[a-zA-Z]+:", ""))).alias("dst"))
-    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    up = pages.select(F.col("host").alias("src"), parent.alias("dst")).where("dst <> ''").distinct()
-    both = up.unionByName(up.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    counted = linked.unionByName(both).where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").count()
+    counted = linked.where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").count()
     return stored(counted, "host_links")
 
 
@@ -121,9 +119,12 @@ def judge_pages(
         ),
         stored(of_kind("trust", links).unionByName(of_kind("distrust", back)), "host_directions"),
     )
-    ranks = stored(ranks.groupBy("host").pivot("kind", ["trust", "distrust"]).agg(F.sum("rank")), "host_trust")
-    known = judged.join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"])
-    method = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
+    ranks = ranks.groupBy("host").pivot("kind", ["trust", "distrust"]).agg(F.sum("rank")).fillna(0.0)
+    linked = links.select(F.explode(F.array("src", "dst")).alias("host"), F.lit(True).alias("linked")).distinct()
+    bad = F.when(F.col("linked"), F.col("distrust") > F.col("trust")).otherwise(F.col("blocked") > F.col("allowed"))
+    ranks = ranks.join(seeds, "host", "left").join(linked, "host", "left").select("host", "trust", "distrust", bad.alias("bad"))
+    known = judged.join(stored(ranks, "host_trust"), "host", "left").fillna(0.0, ["trust", "distrust"])
+    method = F.when(F.col("bad"), "block").otherwise("allow")
     return known.select("page_id", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "trust", "distrust")
 
 

@@ -121,6 +121,16 @@ def test_distrust_is_shared_out_among_linking_hosts(spark):
     assert [rows[i].verdict for i in range(20)] == ["allow"] * 10 + ["block"] * 10
 
 
+def test_hosts_of_one_parent_domain_are_judged_apart(spark):
+    # Made-up hosts of a shared suffix; the last one has more allowed than blocked pages.
+    urls = ["one.shared.net/es/1", "one.shared.net/", "two.shared.net/", "shared.net/", "both.shared.net/es/1", "both.shared.net/"]
+    urls += [f"both.shared.net/ok/{i}" for i in range(2)] + [f"other{i}.com/" for i in range(9)]
+    pages = spark.createDataFrame([(i, f"https://{url}", "") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    got = url_filter.judge_pages(pages, [*url_filter.RULES, ("both.shared.net/ok/", "allow")]).collect()
+    verdicts = {row.page_id: row.verdict for row in got}
+    assert [verdicts[i] for i in range(6)] == ["block", "block", "allow", "allow", "block", "allow"]
+
+
 def test_tool_calls_are_linked(spark):
     # A made-up conversation: a result before its call, one without a call, a bad argument.
     rows = [
