@@ -26,8 +26,10 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Share of a host's rank that goes on over its links, and rounds; 0.85 ** 20 leaves 4 % unsettled.
-DAMPING, ROUNDS = 0.85, 20
+#: Share of a host's rank that goes on over its links, and the relative change in a round below which a rank is settled.
+DAMPING, TOLERANCE = 0.85, 1e-6
+#: Rounds between two looks at the change, for short plans and few writes.
+ROUNDS = 4
 HREF = r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -70,23 +72,27 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     ``seeds`` has ``kind``, ``host`` and ``weight``; a kind's rank moves over
     the ``links`` of that kind (``kind``, ``src``, ``dst``, ``count``), shared
     out by the counts of all links from the same ``src``, so none is made on
-    the way.  Rank that reaches a host without links ends there.
+    the way.  Rank that reaches a host without links ends there.  Rounds go on
+    until no rank grows by more than ``TOLERANCE`` of itself, so hosts at any
+    distance from the seeds are reached.
     """
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = seeds.join(totals, "kind").where("weight > 0").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank"))
-    start = ranks = stored(start, "seed_ranks")
-    given = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
+    given = stored(start.withColumn("rank", F.col("rank") * (1 - DAMPING)), "seed_ranks").withColumn("before", F.col("rank"))
     outgoing = stored(links.groupBy("kind", "src").agg(F.sum("count").alias("total")), "host_link_totals")
-    share = (F.col("count") / F.col("total")).alias("share")
+    share = (F.col("count") / F.col("total") * DAMPING).alias("share")
     over = stored(links.join(outgoing, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", share), "host_shares")
-    for turn in range(1, ROUNDS + 1):
-        moved = ranks.join(over, ["kind", "host"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank")
-        )
-        ranks = moved.unionByName(given).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if turn % 4 == 0:  # short plans, few writes
-            ranks = stored(ranks, "host_ranks")
-    return ranks
+    # Ranks only grow; ``before`` takes the same steps one round later.
+    ranks, growing = given.withColumn("before", F.lit(0.0)), True
+    while growing:
+        for _ in range(ROUNDS):
+            moved = ranks.join(over, ["kind", "host"]).select(
+                "kind", F.col("dst").alias("host"), *[(F.col(name) * F.col("share")).alias(name) for name in ("rank", "before")]
+            )
+            ranks = moved.unionByName(given).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        ranks = stored(ranks, "host_ranks")
+        growing = not ranks.where(F.col("rank") - F.col("before") > TOLERANCE * F.col("rank")).isEmpty()
+    return ranks.drop("before")
 
 
 def judge_pages(

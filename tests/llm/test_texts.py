@@ -131,6 +131,15 @@ def test_hosts_of_one_parent_domain_are_judged_apart(spark):
     assert [verdicts[i] for i in range(6)] == ["block", "block", "allow", "allow", "block", "allow"]
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    # Made-up hosts, each linking to the next; the last one has a blocked page.
+    pages = [(i, f"https://h{i}.org/", f'<a href="https://h{i + 1}.org/">') for i in range(25)] + [(25, "https://h25.org/es/", "")]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {row.page_id: row for row in url_filter.judge_pages(pages, [("h25.org/es/", "block")]).collect()}
+    assert {row.verdict for row in got.values()} == {"block"}
+    assert all(abs(got[i].distrust / (0.15 * 0.85 ** (25 - i)) - 1) < 1e-5 for i in range(26))
+
+
 def test_tool_calls_are_linked(spark):
     # A made-up conversation: a result before its call, one without a call, a bad argument.
     rows = [
