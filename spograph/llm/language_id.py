@@ -4,14 +4,17 @@ Every word is labelled with a language.  A word's own evidence comes from its
 character n-grams, those at its ends being its affixes, and from a lexicon of
 whole words; learned transitions tie it to its neighbours, so text that
 switches languages is labelled run by run.  Forward-backward gives each word's
-probabilities, and a document's language is the one its words expect most.
+probabilities.  Neighbours with the same likeliest language form a run, and a
+document's language is the one that its runs hold most of.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ BUCKETS, LONGEST = 1 << 17, 4
 REMEMBERED = 300_000
 UNDETERMINED = "und"
 NO_LETTERS = regex.compile(r"[^\p{L}]+")
+PIECES = re.compile(r"\S+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,6 +110,19 @@ def chained(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(places < rows[document + 1][:, None], places, -1), document
 
 
+class Runs(NamedTuple):
+    """Runs of words in one language, in order, as arrays with one entry per run."""
+
+    text: np.ndarray
+    label: np.ndarray
+    words: np.ndarray
+    #: Mean probability of the label over the words.
+    probability: np.ndarray
+    #: Numbers of the first and last piece between white space in the text.
+    first: np.ndarray
+    last: np.ndarray
+
+
 @dataclass
 class LanguageModel:
     labels: list[str]
@@ -117,8 +134,8 @@ class LanguageModel:
     def __post_init__(self) -> None:
         self.table = np.zeros((0, len(self.labels)), np.float32)
 
-    def predict(self, texts: Sequence[str]) -> tuple[list[str], list[float]]:
-        """The language of each text and its share of the expected words."""
+    def runs(self, texts: Sequence[str]) -> Runs:
+        """The language runs of all texts; pieces without letters belong to none."""
         documents = [text.lower().split() for text in texts]
         new = list(set(chain.from_iterable(documents)).difference(self.known))
         room, before = len(self.known) < REMEMBERED, len(self.table)
@@ -134,18 +151,26 @@ class LanguageModel:
         else:
             for piece in new:
                 del self.known[piece]
-        labelled = ~np.isnan(table[ids, 0])
-        rows = np.concatenate([[0], np.cumsum(labelled)])[rows]
-        ids = ids[labelled]
-        totals = np.zeros((len(texts), len(self.labels)))
-        places, owner = chained(rows)
-        if len(places):
-            used = places >= 0
-            marginals, _ = chain_marginals(table[ids[places]], used, self.moves)
-            np.add.at(totals, owner, (marginals * used[:, :, None]).sum(axis=1))
-        best, words_of = totals.argmax(axis=1), np.diff(rows)
-        languages = [self.labels[b] if n else UNDETERMINED for b, n in zip(best, words_of)]
-        return languages, (totals.max(axis=1) / np.maximum(words_of, 1)).clip(0, 1).tolist()
+        pieces = np.flatnonzero(~np.isnan(table[ids, 0]))
+        if not len(pieces):
+            return Runs(*[np.zeros(0, int)] * 6)
+        places, _ = chained(np.searchsorted(pieces, rows))
+        used = places >= 0
+        marginals = chain_marginals(table[ids[pieces][places]], used, self.moves)[0][used]
+        label, text = marginals.argmax(axis=1), np.searchsorted(rows, pieces, "right") - 1
+        begin = np.flatnonzero(np.diff(label, prepend=-1) | np.diff(text, prepend=-1))
+        words = np.diff(begin, append=len(pieces))
+        probability = np.add.reduceat(marginals.max(axis=1), begin) / words
+        text, last = text[begin], pieces[begin + words - 1]
+        return Runs(text, label[begin], words, probability.clip(0, 1), pieces[begin] - rows[text], last - rows[text])
+
+    def predict(self, texts: Sequence[str]) -> tuple[list[str], list[float]]:
+        """The language that the runs of each text hold most of, and its share of the words, both by probability."""
+        runs, totals = self.runs(texts), np.zeros((len(texts), len(self.labels)))
+        np.add.at(totals, (runs.text, runs.label), runs.words * runs.probability)
+        words = np.bincount(runs.text, runs.words, len(texts))
+        languages = [self.labels[b] if n else UNDETERMINED for b, n in zip(totals.argmax(axis=1), words)]
+        return languages, (totals.max(axis=1) / np.maximum(words, 1)).clip(0, 1).tolist()
 
 
 def fit(sample: Sequence[tuple[str, str]], steps: int = 40) -> LanguageModel:
@@ -214,6 +239,32 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     )
 
 
+def language_runs(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The runs of words in one language of every whole text: ``doc_id`` and ``runs``, one row per input row.
+
+    A run has ``start`` and ``end`` (characters of the text, the end not
+    included), ``language`` and ``probability``, the mean over its words.  Null
+    texts and texts without letters have no runs.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, offsets in text_blocks(batch.column("text")):
+                part = batch.slice(first, len(offsets) - 1)
+                texts = part.column("text").fill_null("").to_pylist()
+                spans = [[piece.span() for piece in PIECES.finditer(text)] for text in texts]
+                found: list[list[dict]] = [[] for _ in texts]
+                for text, label, _, probability, begin, last in zip(*map(np.ndarray.tolist, model.runs(texts))):
+                    start, end = spans[text][begin][0], spans[text][last][1]
+                    found[text].append({"start": start, "end": end, "language": model.labels[label], "probability": probability})
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, kind)], ["doc_id", "runs"])
+
+    kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "language": pa.string(), "probability": pa.float64()}))
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
+        apply, "doc_id bigint, runs array<struct<start: int, end: int, language: string, probability: double>>"
+    )
+
+
 def fit_documents(docs: DataFrame) -> LanguageModel:
     """Learn from the ``lang`` of documents outside the held-out fold."""
     known = docs.where(fold("doc_id", 4) != 2).select("doc_id", "text", F.col("lang").alias("label"))

@@ -82,6 +82,13 @@ def test_languages_of_switched_text(odd_docs):
     assert languages == ["k", "s", "k", "und", "und"]
     assert scores[0] > 0.95 and 0.6 < scores[2] < 0.95 and scores[3] == scores[4] == 0
     assert language_id.label_languages(odd_docs, model).count() == odd_docs.count()
+    assert language_id.language_runs(odd_docs, model).count() == odd_docs.count()
+    parts = [text(one, 30), text(other, 30), text(one, 30)]
+    switched = "1  " + " \n".join(parts) + " !"
+    docs = odd_docs.sparkSession.createDataFrame([(1, switched), (2, None), (3, "12 !")], "doc_id long, text string")
+    runs = {row.doc_id: row.runs for row in language_id.language_runs(docs, model).collect()}
+    assert [(run.language, switched[run.start : run.end]) for run in runs[1]] == list(zip("ksk", parts))
+    assert all(0.9 < run.probability <= 1 for run in runs[1]) and runs[2] == runs[3] == []
 
 
 def test_page_rules_and_spread(spark):
