@@ -2,7 +2,7 @@
 
 Vectors are rotated at random with sign flips and fast Hadamard transforms;
 the axis that a rotated vector lies closest to, with its sign, is its hash.
-Two hashes make a bucket, and each vector also visits the buckets of its next
+Two hashes and the vector's length make a bucket, and each vector also visits the buckets of its next
 best axes.  Vectors that meet are compared by cosine in double precision.  A
 pair that meets in several buckets counts in the first one only, so links are
 counted without passing pairs on.
@@ -84,19 +84,19 @@ def _hashed(vectors: DataFrame) -> DataFrame:
                         "class": part.column("class"),
                         "members": part.column("members"),
                         "label": part.column("label"),
+                        "length": pa.array([block.shape[1]] * len(rows), pa.int32()),
                         "unit": pa.array([one.tobytes() for one in block], pa.binary()),
                         "keys": pa.array(list(bucket_keys(block)), pa.list_(pa.int64())),
                     }
                 )
 
-    return vectors.mapInArrow(apply, "class bigint, members bigint, label int, unit binary, keys array<bigint>")
+    return vectors.mapInArrow(apply, "class bigint, members bigint, label int, length int, unit binary, keys array<bigint>")
 
 
 def _compare(rows: list[dict], least: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Linked members of each vector in one comparison, and links that connect the linked ones."""
     key, sides = rows[0]["key"], np.array([row["side"] for row in rows])
-    width = len(rows[0]["unit"])
-    units = np.stack([np.frombuffer(row["unit"] if len(row["unit"]) == width else bytes(width)) for row in rows])
+    units = np.stack([np.frombuffer(row["unit"]) for row in rows])
     near = units @ units.T >= least
     earlier = [[k for k in row["keys"] if k < key] for row in rows]
     names = {k: i for i, k in enumerate({k for keys in earlier for k in keys})}
@@ -124,13 +124,13 @@ def _bucket_links(blocks: DataFrame, least: float) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
-                if place != (here := (row["label"], row["key"], row["pair"])):
+                if place != (here := tuple(row[name] for name in order)):
                     yield found()
                     place, held = here, []
                 held.append(row)
         yield found()
 
-    order = ["label", "key", "pair"]
+    order = ["label", "length", "key", "pair"]
     return blocks.repartition(*order).sortWithinPartitions(*order).mapInArrow(apply, "class bigint, links bigint, other bigint")
 
 
@@ -153,11 +153,11 @@ def similar_vectors(
     classes = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("members"))
     classes = stored(classes, "vector_classes")
     hashed = stored(_hashed(classes), "vector_buckets")
-    visits = hashed.select("class", "label", F.explode(F.array_distinct("keys")).alias("key"))
-    sizes = stored(visits.groupBy("label", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "vector_sizes")
+    visits = hashed.select("class", "label", "length", F.explode(F.array_distinct("keys")).alias("key"))
+    sizes = stored(visits.groupBy("label", "length", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "vector_sizes")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    visits = visits.join(sizes, ["label", "key"]).select("class", "label", "key", blocks.alias("blocks"), own.alias("own"))
+    visits = visits.join(sizes, ["label", "length", "key"]).select("class", "label", "key", blocks.alias("blocks"), own.alias("own"))
     # Every pair of blocks is one comparison; a vector takes part in those of its own block.
     visits = visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "class",

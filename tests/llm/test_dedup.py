@@ -93,3 +93,11 @@ def test_similar_vectors(spark):
     assert sum(row.n_links for row in got.values()) >= 0.99 * sum(count.values()) > 0
     want = groups_of(got, links)
     assert np.mean([got[i].component_id == want[i] for i in got]) >= 0.99
+
+
+def test_vectors_of_mixed_lengths(spark):
+    # Made-up vectors close to one axis; all four lengths are padded to eight.
+    draw = np.random.default_rng(0)
+    rows = [(10 * size + i, [1.0, *(draw.normal(size=size - 1) / 100).tolist()], 0) for size in (5, 6, 7, 8) for i in range(10)]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(row.vec_id, row.n_links, row.component_id) for row in got} == {(row[0], 9, row[0] // 10 * 10) for row in rows}
