@@ -9,7 +9,10 @@ joined by identifier, so a conversation of any length is spread over tasks.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +22,92 @@ from spograph.session import stored
 
 #: JSON types by their names in a schema.
 TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "array": list, "object": dict, "null": type(None)}
+#: Keywords that hold a schema, a list of schemas, or schemas by name.
+ONE, LISTED, NAMED = ("items", "additionalProperties", "not"), ("allOf", "anyOf", "oneOf"), ("properties", "$defs", "definitions")
+#: Limits by keyword: the type they are for, and whether a value of it fits.
+LIMITS = {
+    "minimum": ("number", lambda x, limit: x >= limit),
+    "maximum": ("number", lambda x, limit: x <= limit),
+    "exclusiveMinimum": ("number", lambda x, limit: x > limit),
+    "exclusiveMaximum": ("number", lambda x, limit: x < limit),
+    "multipleOf": ("number", lambda x, step: math.isfinite(x) and Fraction(str(x)) % Fraction(str(step)) == 0),
+    "minLength": ("string", lambda x, limit: len(x) >= limit),
+    "maxLength": ("string", lambda x, limit: len(x) <= limit),
+    "pattern": ("string", lambda x, pattern: re.search(pattern, x) is not None),
+    "minItems": ("array", lambda x, limit: len(x) >= limit),
+    "maxItems": ("array", lambda x, limit: len(x) <= limit),
+    "uniqueItems": ("array", lambda x, unique: not unique or len(set(map(_plain, x))) == len(x)),
+    "minProperties": ("object", lambda x, limit: len(x) >= limit),
+    "maxProperties": ("object", lambda x, limit: len(x) <= limit),
+}
+#: Keywords that tell people about a value and allow any.
+REMARKS = ("$schema", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly")
+KEYWORDS = {"type", "enum", "const", "required", "$ref", *ONE, *LISTED, *NAMED, *LIMITS, *REMARKS}
+
+
+def check_schema(schema: Mapping | bool, place: str, root: Mapping | bool | None = None) -> None:
+    """Raise a ValueError if a schema has a keyword, type or reference that can't be checked."""
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"{place} is not a schema")
+    if unknown := sorted(schema.keys() - KEYWORDS):
+        raise ValueError(f"{place} has unsupported keywords: {', '.join(unknown)}")
+    if unknown := [kind for kind in _kinds(schema) if kind not in TYPES]:
+        raise ValueError(f"{place} has unknown types: {unknown}")
+    if "pattern" in schema:
+        try:
+            re.compile(schema["pattern"])
+        except re.error as error:
+            raise ValueError(f"{place} has a bad pattern: {error}") from error
+    _follow(schema, root, ())
+    parts = [(name, schema[name]) for name in ONE if name in schema]
+    parts += [(f"{name}[{i}]", part) for name in LISTED for i, part in enumerate(schema.get(name, ()))]
+    parts += [(f"{name}.{key}", part) for name in NAMED for key, part in schema.get(name, {}).items()]
+    for name, part in parts:
+        check_schema(part, f"{place}.{name}", root)
+
+
+def _follow(schema: Mapping | bool, root: Mapping | bool, passed: tuple[str, ...]) -> None:
+    """Follow the references that apply to the same value; one that comes back to itself would never end."""
+    if isinstance(schema, Mapping):
+        if (name := schema.get("$ref")) is not None:
+            if name in passed:
+                raise ValueError(f"{name} refers to itself")
+            _follow(_referred(name, root), root, (*passed, name))
+        for part in [*(part for key in LISTED for part in schema.get(key, ())), schema.get("not", True)]:
+            _follow(part, root, passed)
+
+
+def _referred(name: str, root: Mapping | bool) -> Mapping | bool:
+    start, *steps = name.split("/")
+    found = root if start == "#" else None
+    for step in steps:
+        found = found.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(found, Mapping) else None
+    if not isinstance(found, (Mapping, bool)):
+        raise ValueError(f"{name} is not found in the schema")
+    return found
+
+
+def _kinds(schema: Mapping) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else list(kinds)
+
+
+def _is(value: object, kind: str) -> bool:
+    if kind in ("number", "integer") and isinstance(value, bool):  # a truth value is no number
+        return False
+    return isinstance(value, TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
+
+
+def _plain(value: object) -> object:
+    """A form that is equal for equal JSON values only: 1 equals 1.0, but not true."""
+    if isinstance(value, bool):
+        return ("truth", value)
+    if isinstance(value, list):
+        return ("list", *map(_plain, value))
+    return ("object", frozenset((k, _plain(v)) for k, v in value.items())) if isinstance(value, dict) else value
 
 
 def argument_error(arguments: str | None, schema: Mapping | None) -> str | None:
@@ -29,28 +118,42 @@ def argument_error(arguments: str | None, schema: Mapping | None) -> str | None:
         values = json.loads(arguments or "")
     except ValueError:
         return "not JSON"
-    return _mismatch(values, schema, "arguments")
+    return _mismatch(values, schema, "arguments", schema)
 
 
-def _mismatch(value: object, schema: Mapping, place: str) -> str | None:
-    kind = schema.get("type")
-    truth = isinstance(value, bool) and kind in ("number", "integer")  # a truth value is no number
-    if kind and (truth or not isinstance(value, TYPES[kind])):
-        return f"{place} is not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+def _mismatch(value: object, schema: Mapping | bool, place: str, root: Mapping | bool) -> str | None:
+    if isinstance(schema, bool):
+        return None if schema else f"{place} is not allowed"
+    kinds = _kinds(schema)
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return f"{place} is not of type {' or '.join(kinds)}"
+    allowed = [*([schema["enum"]] if "enum" in schema else []), *([[schema["const"]]] if "const" in schema else [])]
+    if any(_plain(value) not in map(_plain, values) for values in allowed):
         return f"{place} is not an allowed value"
+    for name, (kind, fits) in LIMITS.items():
+        if name in schema and _is(value, kind) and not fits(value, schema[name]):
+            return f"{place} does not fit {name} {schema[name]}"
+    if "$ref" in schema and (error := _mismatch(value, _referred(schema["$ref"], root), place, root)):
+        return error
+    errors = {name: [_mismatch(value, part, place, root) for part in schema[name]] for name in LISTED if name in schema}
+    if error := next(filter(None, errors.get("allOf", ())), None):
+        return error
+    if None not in errors.get("anyOf", [None]) or errors.get("oneOf", [None]).count(None) != 1:
+        return f"{place} does not fit {'anyOf' if None not in errors.get('anyOf', [None]) else 'oneOf'}"
+    if "not" in schema and _mismatch(value, schema["not"], place, root) is None:
+        return f"{place} fits what it must not"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", ()):
             if name not in value:
                 return f"{place}.{name} is missing"
         for name in sorted(value):
-            if name in known and (error := _mismatch(value[name], known[name], f"{place}.{name}")):
-                return error
-            if name not in known and schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{place}.{name} is not known"
+            if error := _mismatch(value[name], known.get(name, others), f"{place}.{name}", root):
+                return error
     if isinstance(value, list) and "items" in schema:
-        return next((e for i, x in enumerate(value) if (e := _mismatch(x, schema["items"], f"{place}[{i}]"))), None)
+        return next((e for i, x in enumerate(value) if (e := _mismatch(x, schema["items"], f"{place}[{i}]", root))), None)
     return None
 
 
@@ -72,8 +175,11 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     ``unanswered``, ``orphan`` (a result without a call, left at its own turn),
     or the reason why a call's arguments don't fit its schema.  If calls repeat
     an identifier, results belong to the earliest.  A null identifier links
-    with nothing, a null text is null in the JSON.
+    with nothing, a null text is null in the JSON.  A schema that can't be
+    checked in full is an error before anything runs.
     """
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     columns = ["conv_id", "turn", "role", "text", "call_id", "tool"]
     rows = stored(messages.select(*columns), "chat_messages")
     keys = ["conv_id", "call_id"]

@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from spograph.llm import byte_bpe, language_id, mixing, token_files, tool_calls, toxicity, url_filter
@@ -163,3 +164,25 @@ def test_tool_calls_are_linked(spark):
     assert [row.status for row in got] == ["ok", "ok", "ok", "arguments.x is not of type integer", "orphan", "not JSON"]
     assert got[1].json == '{"role":"assistant","tool_call":{"arguments":{"x":3,"y":1},"id":"a","name":"add"}}'
     assert json.loads(got[2].json) == {"role": "tool", "tool_call_id": "a", "name": "add", "content": "4"}
+
+
+def test_schema_keywords():
+    node = {"type": "object", "properties": {"next": {"anyOf": [{"$ref": "#/$defs/node"}, {"type": "null"}]}}, "required": ["next"]}
+    cases = [
+        ({"type": ["string", "null"]}, ["a", None], [1]),
+        ({"const": 1}, [1, 1.0], [True, 2]),
+        ({"type": "integer", "minimum": 2, "exclusiveMaximum": 5, "multipleOf": 2}, [2, 4.0], [0, 3, 6, 2.5, True]),
+        ({"pattern": "^a+$", "maxLength": 2}, ["aa", 7], ["b", "aaa"]),
+        ({"oneOf": [{"type": "number"}, {"type": "integer"}], "not": {"enum": [0.5]}}, [1.5], [1, 0.5, "x"]),
+        ({"items": {"type": "string"}, "minItems": 1, "uniqueItems": True}, [["a", "b"]], [[], ["a", "a"], [1]]),
+        ({"additionalProperties": {"type": "string"}}, [{"a": "b"}], [{"a": 1}]),
+        ({"$ref": "#/$defs/node", "$defs": {"node": node}}, [{"next": {"next": None}}], [{"next": {}}, {"next": 1}]),
+    ]
+    for schema, good, bad in cases:
+        tool_calls.check_schema(schema, "tool")
+        assert [tool_calls.argument_error(json.dumps(value), schema) for value in good] == [None] * len(good)
+        assert all(tool_calls.argument_error(json.dumps(value), schema) for value in bad)
+    loop = {"$ref": "#/$defs/a", "$defs": {"a": {"anyOf": [{"$ref": "#/$defs/a"}]}}}
+    for schema in ({"properties": {"x": {"format": "date"}}}, {"type": "text"}, {"$ref": "#/$defs/none"}, {"pattern": "("}, loop):
+        with pytest.raises(ValueError):
+            tool_calls.link_tool_calls(None, {"tool": schema})
