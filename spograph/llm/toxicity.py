@@ -38,6 +38,8 @@ SAMPLE = 2500
 BEGINNINGS = (4, 5, 6)
 #: Chi-squared score from which a feature is used.
 ASSOCIATION = 30.0
+#: Pieces of a text that count for the same feature, at most.
+MOST = 3
 LETTERS = re.compile(r"[^\W\d_]+")
 SENTENCES = re.compile(r"(?<=[.!?])\s+|\n+")
 REMEMBERED = 300_000
@@ -58,20 +60,23 @@ def features_of(piece: str) -> set[str]:
 class ToxicityModel:
     weights: dict[str, float]
     bias: float
-    known: dict[str, float] = field(default_factory=dict, repr=False)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
 
-    def _weight(self, piece: str) -> float:
-        weight = sum(self.weights.get(feature, 0.0) for feature in features_of(piece))
+    def _weighted(self, piece: str) -> tuple[str, ...]:
+        features = tuple(feature for feature in features_of(piece) if feature in self.weights)
         if len(self.known) < REMEMBERED:
-            self.known[piece] = weight
-        return weight
+            self.known[piece] = features
+        return features
 
     def score(self, text: str) -> float:
         """Probability that the label is 1."""
-        known, total = self.known, self.bias
+        known, total, counts = self.known, self.bias, {}
         for piece in pieces_of(text):
-            weight = known.get(piece)
-            total += self._weight(piece) if weight is None else weight
+            features = known.get(piece)
+            for feature in self._weighted(piece) if features is None else features:
+                count = counts[feature] = counts.get(feature, 0) + 1
+                if count <= MOST:
+                    total += self.weights[feature]
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
@@ -117,7 +122,7 @@ def fit(
     matrix = np.zeros((len(sample), len(place)), np.float32)
     for row, document in enumerate(documents):
         for name in document.keys() & place.keys():
-            matrix[row, place[name]] = min(document[name], 3)
+            matrix[row, place[name]] = min(document[name], MOST)
     changes = Counter(
         tuple(sorted((place[name], count) for name, count in change.items() if name in place))
         for text, _ in sample

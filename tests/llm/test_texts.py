@@ -73,6 +73,13 @@ def test_identity_terms_do_not_make_a_text_toxic(odd_docs):
     assert toxicity.fit([]).score("anything") == 0.5
 
 
+def test_long_texts_are_scored_as_fitted():
+    # Made-up text: forty pieces hold the same word and beginnings.
+    model = toxicity.ToxicityModel({"scum": 1.0, "awfu-": 0.5, "fine": -0.25}, -4.0)
+    text = " ".join(f"scum{i} awful{i}" for i in range(40)) + " fine"
+    assert abs(model.score(text) - 1 / (1 + np.exp(4 - 3 * 1.0 - 3 * 0.5 + 0.25))) < 1e-9
+
+
 def test_languages_of_switched_text(odd_docs):
     # Made-up words of two languages.
     draw = np.random.default_rng(0)
