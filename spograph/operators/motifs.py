@@ -1,18 +1,24 @@
 """Motif matching: named vertices, named or anonymous edges, negated edges.
 
 A pattern is a list of edges ``(src_name, edge_name, dst_name)``; an edge name
-of ``None`` is anonymous.  ``absent`` lists ``(src_name, dst_name)`` pairs that
-must have no edge.  Matching is a chain of equi-joins, one per pattern edge,
-joined on the vertex names they share, then one inner join per named vertex
-(a vertex must exist in the vertex table) and one anti-join per negated edge.
-Each named vertex and edge becomes a struct column of the result, so a match
-is one row.  Vertex names may bind the same vertex.
-
-Fork motifs, the most used patterns, have direct forms below.
+of ``None`` is anonymous, and so is a vertex whose name begins with ``_``.
+``absent`` lists ``(src_name, dst_name)`` pairs that must have no edge.
+:func:`parse_motif` reads both from text such as ``(a)-[e]->(b); !(b)-[]->(a)``.
+
+Matching is a chain of equi-joins, one per pattern edge, joined on the vertex
+names they share, then one anti-join per negated edge and one inner join per
+named vertex (a vertex must exist in the vertex table).  Each named vertex and
+edge becomes a struct column of the result, so a match is one row.  Vertex
+names may bind the same vertex.  Parallel edges multiply matches, except with
+negated edges: then matches that agree in every named part are one match.
+
+Fork motifs, the most used patterns, have direct forms below.  To count the
+matches of a motif without listing them, see :mod:`spograph.operators.motif_counts`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,6 +28,33 @@ from spograph.graph import Graph
 
 Edge = tuple[str, str | None, str]
 
+#: One edge of a motif's text; the exclamation mark negates it.
+MOTIF_EDGE = re.compile(r"\s*(!?)\s*\((\w*)\)-\[(\w*)\]->\((\w*)\)\s*")
+
+
+def parse_motif(text: str) -> tuple[list[Edge], list[tuple[str, str]]]:
+    """The pattern and the absent edges of a motif; its edges are separated by semicolons."""
+    pattern: list[Edge] = []
+    absent: list[tuple[str, str]] = []
+    for number, part in enumerate(text.strip().rstrip(";").split(";")):
+        found = MOTIF_EDGE.fullmatch(part)
+        if not found:
+            raise ValueError(f"not a motif edge: {part.strip()!r}")
+        negated, a, name, b = found.groups()
+        if any(v.startswith("_") for v in (a, name, b)):
+            raise ValueError(f"names in a motif can't begin with an underscore: {part.strip()!r}")
+        a, b = a or f"_{number}_src", b or f"_{number}_dst"
+        if not negated:
+            pattern.append((a, name or None, b))
+        elif name:
+            raise ValueError(f"a negated edge can't have a name: {part.strip()!r}")
+        else:
+            absent.append((a, b))
+    names = [name for _, name, _ in pattern if name]
+    if not pattern or len(set(names)) < len(names) or set(names) & {v for a, _, b in pattern for v in (a, b)}:
+        raise ValueError(f"a motif needs an edge that isn't negated, and a name of its own for each named edge: {text!r}")
+    return pattern, absent
+
 
 def _edge_rows(g: Graph, a: str, b: str, tag: str | None) -> DataFrame:
     """Edges as ``_v_a, _v_b`` (one column for a self-loop pattern) plus the named struct."""
@@ -61,19 +94,20 @@ def match_motif(g: Graph, pattern: Sequence[Edge], absent: Sequence[tuple[str, s
         shared = [f"_v_{v}" for v in dict.fromkeys((a, b)) if v in bound]
         result = rows if result is None else result.join(rows, shared)
         bound += [v for v in dict.fromkeys((a, b)) if v not in bound]
-    for v in bound:
+    for a, b in absent:
+        ends = [f"_v_{v}" for v in dict.fromkeys((a, b)) if v in bound]
+        if not ends:
+            raise ValueError("a negated edge must share a vertex with the pattern")
+        result = result.join(_edge_rows(g, a, b, None).select(*ends).distinct(), ends, "left_anti")
+    named = [v for v in bound if not v.startswith("_")]
+    if absent:
+        result = result.select(*[f"_v_{v}" for v in named], *[name for _, name, _ in pattern if name]).distinct()
+    for v in named:
         props = g.vertices.select(
             F.col("id").alias(f"_v_{v}"), F.struct(*[F.col(c) for c in g.vertices.columns]).alias(v)
         )
         result = result.join(props, f"_v_{v}")
-    for a, b in absent:
-        banned = _edge_rows(g, a, b, None).distinct()
-        result = result.join(banned, list(dict.fromkeys([f"_v_{a}", f"_v_{b}"])), "left_anti")
-    ordered: list[str] = []
-    for a, name, b in pattern:
-        for c in (a, name, b):
-            if c and c not in ordered:
-                ordered.append(c)
+    ordered = dict.fromkeys(c for edge in pattern for c in edge if c and not c.startswith("_"))
     return result.select(*ordered)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spograph.functions.labels import attribute_map, join_attributes
 from spograph.graph import Graph, stack_tweet_graph
-from spograph.operators import build, degrees, motifs, pairs, subgraphs
+from spograph.operators import build, degrees, lookup, motifs, pairs, records, subgraphs
 from spograph.plans import tables
 from spograph.session import new_output_dir, stored
 from spograph.sources import graph_json, kb, tweets
@@ -80,6 +80,24 @@ def tweet_graph_build(spark: SparkSession, folder: str, dest: str | None = None)
     return stack_tweet_graph(written)
 
 
+def tweet_record_rebuild(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """One typed record per tweet, put together from its flattened lines and stored in ``dest``."""
+    dest = dest or new_output_dir(spark, "tweet_records")
+    triples = tweets.read_tweet_triples(tables.tweet_lines(spark, folder))
+    records.tweet_records(triples).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)
+
+
+def graph_lookup_store(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Store the tweet graph so that a vertex's neighbourhood can be read alone; returns every vertex's edges.
+
+    :func:`spograph.operators.lookup.stored_neighborhood` answers lookups from ``dest``.
+    """
+    dest = dest or new_output_dir(spark, "lookup_store")
+    lookup.write_lookup_store(_stored_graph(spark, folder), dest)
+    return lookup.read_sides(spark, dest)
+
+
 def tweet_total_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """In-degree plus out-degree of every edge endpoint."""
     return degrees.total_degrees(_graph(spark, folder).edges)

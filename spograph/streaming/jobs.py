@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from spograph.functions.time import staged_hour
+from spograph.functions.time import file_base_name, staged_hour
 from spograph.operators import build, degrees
 from spograph.session import checkpointed
 from spograph.sources import kb, tweets
@@ -288,7 +288,9 @@ def kb_fact_ingest_result(spark: SparkSession, dest: str) -> DataFrame:
 def run_tweet_ingest(spark: SparkSession, source: str, dest: str, max_files_per_trigger: int | None = None) -> None:
     """Stage arriving tweet lines by the hour named in their file; quarantine the rest."""
     lines = line_stream(spark, source, max_files_per_trigger).withColumn("hour", staged_hour("file_name"))
-    staged = lines.where(F.col("hour").isNotNull()).withColumn("staged_hour", F.date_format("hour", "yyyyMMddHH"))
+    staged = lines.where(F.col("hour").isNotNull()).withColumn(
+        "staged_hour", F.substring(file_base_name("file_name"), 1, 10)  # UTC, as the file names it
+    )
     _run(
         staged.select("hour", "file_name", "value", "staged_hour").writeStream.outputMode("append")
         .format("parquet").partitionBy("staged_hour")
