@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spograph.functions.labels import ID_MARKER, predicate_label
 from spograph.graph import Graph
 from spograph.operators.dense_ids import assign_dense_ids
-from spograph.session import stored
+from spograph.session import new_output_dir
 from spograph.sources.kb import read_kb_facts
 from spograph.sources.tweets import (
     attribute_line,
@@ -66,13 +66,13 @@ def tweet_graph(lines: DataFrame, keys: Sequence[str] = (), match: str = "line")
     return Graph(vertices, edges)
 
 
-def tweet_graph_rows(lines: DataFrame) -> DataFrame:
-    """What ``lines`` add to the tweet graph: edge rows and ``(id, attr)`` rows, markers included.
+def tweet_graph_rows(lines: DataFrame, markers: bool = True) -> DataFrame:
+    """What ``lines`` add to the tweet graph: edge rows and ``(id, attr)`` rows.
 
-    One pass: every line is parsed once and yields its edge and endpoint
-    markers if it is a relation line, and its attribute if it is an attribute
-    line (a line can be both).  Other columns of ``lines`` (the staged hour)
-    are carried along.
+    One pass: every line is parsed once and yields its edge if it is a relation
+    line, with the ``id`` markers of both ends unless ``markers`` is off, and
+    its attribute if it is an attribute line (a line can be both).  Other
+    columns of ``lines`` (the staged hour) are carried along.
     """
     keys = [c for c in lines.columns if c not in ("file_name", "value")]
     parsed = parse_tweet_lines(lines).where(F.col("n_fields") >= 3)
@@ -88,11 +88,10 @@ def tweet_graph_rows(lines: DataFrame) -> DataFrame:
             vid.alias("id"), attr.alias("attr"),
         )
 
-    marker = F.lit(ID_MARKER)
+    ends = [F.when(rel, row("attr", none, none, none, end, F.lit(ID_MARKER))) for end in (subject, obj)]
     rows = F.array(
         F.when(rel, row("edge", subject, obj, label, none, none)),
-        F.when(rel, row("attr", none, none, none, subject, marker)),
-        F.when(rel, row("attr", none, none, none, obj, marker)),
+        *(ends if markers else []),
         F.when(att, row("attr", none, none, none, subject, F.concat(label, F.lit(":"), obj))),
     )
     return (
@@ -102,14 +101,20 @@ def tweet_graph_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def stored_tweet_graph(lines: DataFrame) -> Graph:
-    """The graph of :func:`tweet_graph` from one stored pass over the lines, for jobs that read it more than once."""
-    rows = stored(tweet_graph_rows(lines.select("value")), "tweet_graph_rows")
-    attributes = rows.where(F.col("kind") == "attr").groupBy("id")
-    return Graph(
-        attributes.agg(F.array_sort(F.collect_set("attr")).alias("attrs")),
-        rows.where(F.col("kind") == "edge").select("src", "dst", "label"),
-    )
+def stored_tweet_graph(lines: DataFrame, dest: str | None = None) -> Graph:
+    """The graph of :func:`tweet_graph` from one stored pass over the lines, for jobs that read it more than once.
+
+    Edges and attributes are written once, to a folder each under ``dest``
+    (by default under the shared folder); the vertices are put together from
+    both when they are read.
+    """
+    dest = dest or new_output_dir(lines.sparkSession, "tweet_graph_rows")
+    rows = tweet_graph_rows(lines.select("value"), markers=False)
+    rows.write.partitionBy("kind").parquet(dest)
+    stored_rows = lines.sparkSession.read.schema(rows.schema).parquet(dest)
+    edges = stored_rows.where(F.col("kind") == "edge").select("src", "dst", "label")
+    attributes = stored_rows.where(F.col("kind") == "attr").select(F.col("id").alias("subject"), "attr")
+    return Graph(vertex_attribute_sets(edges, attributes), edges)
 
 
 def influence_edges(facts: DataFrame, predicate: str = "<influences>") -> DataFrame:

@@ -9,7 +9,7 @@ from spograph.graph import Graph, stack_kb_graph
 from spograph.operators import build, cycles, pairs, triads
 from spograph.operators.dense_ids import assign_dense_ids
 from spograph.plans import tables
-from spograph.session import new_output_dir
+from spograph.session import new_output_dir, stored
 from spograph.sources import kb
 from spograph.sources.kb import fact_line
 
@@ -110,6 +110,42 @@ def influence_triad_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.orderBy(F.col("score").desc(), F.col("id").asc())
 
 
+def influence_triad_scores_with_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The triad scores with parallel edges kept in open triads too, as they are in closed ones."""
+    scores = triads.triad_scores(_influence(spark, folder), distinct_open=False)
+    return scores.orderBy(F.col("score").desc(), F.col("id").asc())
+
+
+def kb_fact_consolidation(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """One stored row per statement with the number of its lines and all its fact ids.
+
+    Degrees and triad scores of the result aren't inflated by repeated facts.
+    """
+    dest = dest or new_output_dir(spark, "statements")
+    named = F.when(F.col("rdf_id") != "", F.col("rdf_id"))
+    statements = _facts(spark, folder).groupBy("subject", "predicate", "object").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_set(named)).alias("fact_ids")
+    )
+    statements.write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)
+
+
+def country_influence_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence links between the citizens of every pair of countries.
+
+    The links are counted by country of their subject before the countries of
+    their objects are looked up, so a large country costs one row per object.
+    """
+    facts = _facts(spark, folder)
+    links = stored(_influence(spark, folder).distinct(), "influence_links")
+    citizens = facts.where(F.col("predicate") == CITIZEN_OF).select("subject", F.col("object").alias("country")).distinct()
+    citizens = stored(citizens, "citizens")
+    sent = links.join(citizens.select(F.col("subject").alias("src"), F.col("country").alias("from_country")), "src")
+    sent = stored(sent.groupBy("from_country", "dst").agg(F.count(F.lit(1)).alias("n")), "influence_sent")
+    flows = sent.join(citizens.select(F.col("subject").alias("dst"), F.col("country").alias("to_country")), "dst")
+    return flows.groupBy("from_country", "to_country").agg(F.sum("n").alias("n_pairs"))
+
+
 def top_triad_scores(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` highest triad scores, ranked."""
     top = triads.triad_scores(_influence(spark, folder)).orderBy(F.col("score").desc(), F.col("id").asc()).limit(n)

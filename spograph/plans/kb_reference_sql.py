@@ -178,3 +178,31 @@ SELECT aa.p AS predicate, aa.v1 AS id, g.d AS outdegree, ac, pc,
        CAST(ac AS DOUBLE) * CAST(pc AS DOUBLE) / (CAST(ac AS DOUBLE) + CAST(pc AS DOUBLE)) AS score
 FROM paa aa JOIN ppa pa ON pa.p = aa.p AND pa.v1 = aa.v1 JOIN pdeg g ON g.p = aa.p AND g.id = aa.v1
 """
+
+INFLUENCE_TRIAD_SCORES_WITH_REPEATS_SQL = KB_BASE + """
+, open_r AS (
+    SELECT e1.src AS v1, e1.dst AS v2, e2.dst AS v3 FROM e e1 JOIN e e2 ON e1.dst = e2.src
+    WHERE NOT EXISTS (SELECT 1 FROM de d WHERE d.src = e1.src AND d.dst = e2.dst)
+), ar AS (
+    SELECT o.v1, CAST(sum(CAST(d1.d AS HUGEINT) * d2.d * d3.d) AS DECIMAL(38,0)) AS ac
+    FROM open_r o JOIN deg d1 ON d1.id = o.v1 JOIN deg d2 ON d2.id = o.v2 JOIN deg d3 ON d3.id = o.v3
+    GROUP BY o.v1
+)
+SELECT ar.v1 AS id, deg.d AS outdegree, ac, pc,
+       CAST(ac AS DOUBLE) * CAST(pc AS DOUBLE) / (CAST(ac AS DOUBLE) + CAST(pc AS DOUBLE)) AS score
+FROM ar JOIN pa ON ar.v1 = pa.v1 JOIN deg ON deg.id = ar.v1
+"""
+
+KB_FACT_CONSOLIDATION_SQL = KB_BASE + """
+SELECT subject, predicate, object, count(*) AS n_lines,
+       coalesce(list_sort(list(DISTINCT rdf_id) FILTER (rdf_id <> '')), []) AS fact_ids
+FROM facts GROUP BY subject, predicate, object
+"""
+
+COUNTRY_INFLUENCE_FLOWS_SQL = KB_BASE + """
+, links AS (SELECT DISTINCT src, dst FROM inf
+), citizens AS (SELECT DISTINCT subject, object AS country FROM facts WHERE predicate = '<isCitizenOf>')
+SELECT a.country AS from_country, b.country AS to_country, count(*) AS n_pairs
+FROM links JOIN citizens a ON a.subject = src JOIN citizens b ON b.subject = dst
+GROUP BY a.country, b.country
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spograph.plans import tables
 from spograph.session import new_output_dir, table_path
-from spograph.streaming import jobs
+from spograph.streaming import frequent, jobs
 
 
 def streaming_total_degrees(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -63,3 +63,10 @@ def tweet_stream_ingest(spark: SparkSession, folder: str, dest: str | None = Non
     dest = dest or new_output_dir(spark, "stream_tweet_ingest")
     jobs.run_tweet_ingest(spark, table_path(folder, "tweet_lines"), dest)
     return jobs.tweet_ingest_result(spark, dest)
+
+
+def streaming_frequent_vertices(spark: SparkSession, folder: str, dest: str | None = None, share: float = 0.001) -> DataFrame:
+    """The vertices that take at least ``share`` of all link ends, from a stream and in fixed memory."""
+    dest = dest or new_output_dir(spark, "stream_frequent")
+    frequent.run_frequent_vertices(spark, table_path(folder, "tweet_lines"), dest, share)
+    return frequent.frequent_vertices_result(spark, dest, share)

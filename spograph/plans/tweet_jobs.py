@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spograph.functions.labels import attribute_map, join_attributes
+from spograph.functions.time import file_base_name, staged_hour
 from spograph.graph import Graph, stack_tweet_graph
-from spograph.operators import build, degrees, lookup, motifs, pairs, records, subgraphs
+from spograph.operators import build, changes, coordination, degrees, lookup, motifs, pairs, records, subgraphs
 from spograph.plans import tables
 from spograph.session import new_output_dir, stored
 from spograph.sources import graph_json, kb, tweets
@@ -69,15 +70,15 @@ def vertex_attribute_sets(spark: SparkSession, folder: str) -> DataFrame:
 def tweet_graph_build(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Build and store the tweet graph; returns both tables stacked.
 
-    The edge and vertex tables are written as Parquet to ``dest`` (a fresh
-    folder under the shared folder by default) and the result is read back.
+    ``dest`` (a fresh folder under the shared folder by default) receives the
+    edges and the single attributes as they are parsed, in ``rows/kind=edge``
+    and ``rows/kind=attr``, and the vertices with their attribute sets in
+    ``vertices``.  The result is read back.
     """
     dest = dest or new_output_dir(spark, "tweet_graph")
-    g = _stored_graph(spark, folder)
-    g.edges.write.mode("errorifexists").parquet(f"{dest}/edges")
+    g = build.stored_tweet_graph(tables.tweet_lines(spark, folder), f"{dest}/rows")
     g.vertices.write.mode("errorifexists").parquet(f"{dest}/vertices")
-    written = Graph(spark.read.parquet(f"{dest}/vertices"), spark.read.parquet(f"{dest}/edges"))
-    return stack_tweet_graph(written)
+    return stack_tweet_graph(Graph(spark.read.schema(g.vertices.schema).parquet(f"{dest}/vertices"), g.edges))
 
 
 def tweet_record_rebuild(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -88,6 +89,34 @@ def tweet_record_rebuild(spark: SparkSession, folder: str, dest: str | None = No
     return spark.read.parquet(dest)
 
 
+def coordinated_accounts(spark: SparkSession, folder: str, window: int = 60) -> DataFrame:
+    """Pairs of accounts that post the same hashtag within ``window`` seconds, a sign of coordinated posting."""
+    triples = tweets.read_tweet_triples(tables.tweet_lines(spark, folder))
+    return coordination.coordinated_pairs(stored(records.tweet_records(triples), "tweet_records"), window)
+
+
+def window_graphs(lines: DataFrame, days: int = 3) -> Graph:
+    """For each date, as column ``day``, the tweet graph of the lines of that date and the ``days - 1`` before it.
+
+    A line's date is that of the hour that its file is named for; lines of
+    other files don't count.  Dates run without gaps to the last one.
+    """
+    date = F.to_date(F.substring(file_base_name("file_name"), 1, 8), "yyyyMMdd")
+    dated = lines.where(staged_hour("file_name").isNotNull()).select("value", date.alias("date"))
+    last = F.lit(dated.agg(F.max("date")).first()[0])
+    later = F.sequence(F.col("date"), F.least(F.date_add("date", days - 1), last))
+    g = build.tweet_graph(dated.select("value", F.explode(later).alias("day")), ["day"])
+    return Graph(stored(g.vertices, "window_vertices"), stored(g.edges, "window_edges"))
+
+
+def daily_graph_changes(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """What moves a stored graph of the last ``days`` days forward, day by day."""
+    new = window_graphs(tables.tweet_lines(spark, folder), days)
+    last = F.lit(new.edges.select("day").unionByName(new.vertices.select("day")).agg(F.max("day")).first()[0])
+    moved = [t.withColumn("day", F.date_add("day", 1)).where(F.col("day") <= last) for t in (new.vertices, new.edges)]
+    return changes.graph_changes(Graph(*moved), new, ["day"])
+
+
 def graph_lookup_store(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Store the tweet graph so that a vertex's neighbourhood can be read alone; returns every vertex's edges.
 
@@ -206,9 +235,9 @@ def node_neighborhood_lookup(spark: SparkSession, folder: str, dest: str | None
 
 def neighborhood_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per lookup, edges at the node by label and direction (self-loops in both)."""
-    edges = _graph(spark, folder).edges
+    edges = stored(_graph(spark, folder).edges, "requested_edges")
     requests = tables.graph_requests(spark, folder).where(F.col("node_id").isNotNull()).select("request_id", "node_id")
-    nodes = requests.select("node_id").distinct()
+    nodes = stored(requests.select("node_id").distinct(), "requested_nodes")
     out_c = (
         edges.join(nodes, F.col("src") == F.col("node_id"))
         .groupBy("node_id", "label")

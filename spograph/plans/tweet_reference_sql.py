@@ -370,3 +370,43 @@ SELECT r.request_id, r.node_id,
        coalesce(ed.n, 0) AS n_edges, coalesce(vd.n, 0) AS n_vertices
 FROM graph_requests r LEFT JOIN ed ON ed.request_id = r.request_id LEFT JOIN vd ON vd.request_id = r.request_id
 """
+
+RECORDS = TWEET_BASE + """
+, records AS (
+    SELECT subject AS tweet,
+           min(CASE WHEN predicate = 'tweet_created_at'
+                     AND regexp_matches(object, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$')
+                    THEN CAST(try_strptime(object, '%a %b %d %H:%M:%S %z %Y') AS TIMESTAMP) END) AS created_at,
+           min(CASE WHEN predicate = 'tweet_user_id' THEN object END) AS author,
+           min(CASE WHEN predicate = 'tweet_user_screen_name' THEN object END) AS screen_name,
+           min(CASE WHEN predicate = 'tweet_text' THEN object END) AS text,
+           min(CASE WHEN predicate = 'tweet_lang' THEN object END) AS lang,
+           min(CASE WHEN predicate = 'tweet_place_id' THEN object END) AS place_id,
+           min(CASE WHEN predicate = 'tweet_place_name' THEN object END) AS place_name,
+           min(CASE WHEN predicate = 'tweet_retweet_count' AND regexp_full_match(object, '[0-9]+')
+                    THEN TRY_CAST(object AS BIGINT) END) AS retweet_count,
+           coalesce(list_sort(list(DISTINCT object) FILTER (predicate = 'tweet_entities_hashtags_text')), []) AS hashtags,
+           coalesce(list_sort(list(DISTINCT object) FILTER (predicate = 'tweet_entities_user_mentions_id')), []) AS mentions,
+           coalesce(list_sort(list(DISTINCT object) FILTER (predicate = 'tweet_entities_user_mentions_screen_name')), [])
+               AS mention_names
+    FROM triples GROUP BY subject
+)
+"""
+
+TWEET_RECORD_REBUILD_SQL = RECORDS + "SELECT * FROM records"
+
+COORDINATED_ACCOUNTS_SQL = RECORDS + """
+, posts AS (SELECT tweet, author, created_at, unnest(hashtags) AS tag FROM records)
+SELECT a.author AS account_a, b.author AS account_b,
+       count(DISTINCT (a.tweet, b.tweet)) AS n_tweet_pairs, count(DISTINCT a.tag) AS n_hashtags
+FROM posts a JOIN posts b ON a.tag = b.tag AND a.author < b.author
+ AND abs(epoch(a.created_at) - epoch(b.created_at)) <= 60
+GROUP BY a.author, b.author
+"""
+
+GRAPH_LOOKUP_STORE_SQL = TWEET_BASE + """
+SELECT id, direction, other, label, count(*) AS n_edges FROM (
+    SELECT src AS id, 'out' AS direction, dst AS other, label FROM edges
+    UNION ALL SELECT dst, 'in', src, label FROM edges
+) GROUP BY id, direction, other, label
+"""

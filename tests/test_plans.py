@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spograph.operators import build, iterative, triads
+from spograph.operators import build, iterative, subgraphs, triads
 from spograph.plans import graph_algorithm_jobs, hourly_jobs, kb_jobs, tables, tweet_jobs
+from spograph.session import stored
 
 BANNED = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
@@ -82,7 +83,9 @@ def test_hot_vertices_are_split(spark, low_limits):
     # A star: 40,000 vertices point to one, which points to another and back.
     leaves = spark.range(2, 40002).select(F.col("id").cast("string").alias("src"), F.lit("0").alias("dst"))
     star = leaves.unionByName(spark.createDataFrame([("0", "1"), ("1", "0")], "src string, dst string"))
+    star = star.withColumn("label", F.lit("x"))
     pairs = triads.pair_table(star, triads.out_degree_table(star))
     assert "skew=true" in final_plan(triads.walk_weights(pairs))
+    assert "skew=true" in final_plan(subgraphs.request_edges(stored(star, "star"), pairs.select(F.col("src").alias("node_id"))))
     ids = build.edge_endpoints(star).distinct()
     assert "skew=true" in final_plan(iterative.connected_components(ids, star))

@@ -102,8 +102,8 @@ def test_general_motif_matches_forks(tweet_graph):
     found = motifs.match_motif(tweet_graph, [("a", "ab", "b"), ("a", "ac", "c")])
     assert found.count() == 29
     assert found.columns == ["a", "ab", "b", "ac", "c"]
-    # Tweets linking to an entity with no edge back: every edge here.
-    assert motifs.match_motif(tweet_graph, [("a", None, "b")], absent=[("b", "a")]).count() == 9
+    # Tweets linking to an entity with no edge back: every edge here, the repeated one once.
+    assert motifs.match_motif(tweet_graph, [("a", None, "b")], absent=[("b", "a")]).count() == 8
     with pytest.raises(ValueError):
         motifs.match_motif(tweet_graph, [("a", None, "b"), ("c", None, "d")])
 
