@@ -12,6 +12,7 @@ them as a whole, and repeats the part of a lost executor.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,10 +20,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spograph.llm.pieces import PieceEncoder
+from spograph.llm.pieces import REMEMBERED, PieceEncoder
 from spograph.llm.shingles import text_blocks
 from spograph.session import new_output_dir, stored, table_path
 
@@ -53,8 +55,22 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     return (shifted & np.uint64((1 << bits) - 1)).astype("<u4")
 
 
+#: Pieces of Latin letters are split into words here as the vocabulary file says; words outside this range are rare.
+BEYOND_LATIN = "\u0250"
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: How the file must normalise and split for that.
+LOWER_CASE_WORDS = (
+    [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
+)
+
+
 class WordTokenizer:
-    """The tokenizers library on whole texts, run once for each distinct piece."""
+    """The tokenizers library on whole texts, run once for each distinct word.
+
+    Texts are cut into pieces at blanks.  A new piece such as ``"Word,`` mostly
+    consists of known words, so the library only gets the others.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
@@ -64,10 +80,33 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces = PieceEncoder(self._encode_pieces)
+        self.words: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        steps, splits = ((rules.get(name) or {}).get(kind, [{}]) for name, kind in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
+        self.splits_words = (steps, splits[0].get("pattern", {}).get("Regex")) == LOWER_CASE_WORDS
+        self.special = [token["content"] for token in rules["added_tokens"]]
         self.bits = bits_for(self.tokenizer.get_vocab_size(with_added_tokens=True))
 
+    def _words(self, piece: str) -> list[str]:
+        """The words of a piece, or the piece itself if only the library can split it."""
+        if not self.splits_words or max(piece, default="") >= BEYOND_LATIN or any(token in piece for token in self.special):
+            return [piece]
+        return WORDS.findall(piece.lower())
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        split = list(map(self._words, pieces))
+        room = len(self.words) < REMEMBERED
+        new = list(set(chain.from_iterable(split)).difference(self.words))
+        self.words.update(zip(new, self._encode_words(new)))
+        encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        if not room:
+            for word in new:
+                del self.words[word]
+        return encoded
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         lengths = [len(e.ids) for e in encoded]
         ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4", sum(lengths)).tobytes()
         ends = (np.cumsum(lengths) * 4).tolist()
