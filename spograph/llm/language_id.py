@@ -239,6 +239,29 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     )
 
 
+def keep_languages(
+    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages``, with the predicted language as ``lang``.
+
+    By default every language that the model knows is kept, so only null texts
+    and texts without letters go.  Other columns, repeated rows and null ids
+    stay as they are; the rows aren't shuffled.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, offsets in text_blocks(batch.column(text_col)):
+                part = batch.slice(first, len(offsets) - 1)
+                found, _ = model.predict(part.column(text_col).fill_null("").to_pylist())
+                place = part.schema.get_field_index(lang_col)
+                part = part.set_column(place, pa.field(lang_col, pa.string()), pa.array(found, pa.string()))
+                wanted = [language != UNDETERMINED and (languages is None or language in languages) for language in found]
+                yield part.filter(pa.array(wanted, pa.bool_()))
+
+    return docs.mapInArrow(apply, docs.schema)
+
+
 def language_runs(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The runs of words in one language of every whole text: ``doc_id`` and ``runs``, one row per input row.
 

@@ -110,15 +110,32 @@ def _plain(value: object) -> object:
     return ("object", frozenset((k, _plain(v)) for k, v in value.items())) if isinstance(value, dict) else value
 
 
+def read_arguments(text: str | None) -> tuple[object, str | None]:
+    """The JSON value of a call's arguments, and why it can't be written as JSON again, or None.
+
+    Models cut off or invent arguments, so any text must give an answer.
+    """
+    try:
+        value = json.loads(text or "")
+        canonical(value).encode()
+    except UnicodeEncodeError:  # an escape that names half a character
+        return None, "half a character"
+    except ValueError:
+        return None, "not JSON"
+    except RecursionError:
+        return None, "nested too deeply"
+    return value, None
+
+
 def argument_error(arguments: str | None, schema: Mapping | None) -> str | None:
     """Why JSON arguments don't fit a tool's schema, or None if they do."""
     if schema is None:
         return "unknown tool"
+    value, error = read_arguments(arguments)
     try:
-        values = json.loads(arguments or "")
-    except ValueError:
-        return "not JSON"
-    return _mismatch(values, schema, "arguments", schema)
+        return error or _mismatch(value, schema, "arguments", schema)
+    except RecursionError:
+        return "nested too deeply"
 
 
 def _mismatch(value: object, schema: Mapping | bool, place: str, root: Mapping | bool) -> str | None:
@@ -158,8 +175,8 @@ def _mismatch(value: object, schema: Mapping | bool, place: str, root: Mapping |
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no white space and unescaped letters."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no white space and unescaped letters; a ValueError for numbers that JSON lacks."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -167,8 +184,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text`` (of a call: its
     arguments), ``call_id`` and ``tool``.  Returns one row per message:
-    ``conv_id``, ``place`` and ``step`` (their order is a topological one:
-    turns keep their order, and a result follows its call even if it was
+    ``conv_id``, ``place``, ``step`` and ``turn`` (their order is a topological
+    one: turns keep their order, and a result follows its call even if it was
     recorded before it), ``status`` and ``json``, the message as one line.
 
     ``status`` is ``ok`` for turns, valid answered calls and linked results;
@@ -176,7 +193,9 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     or the reason why a call's arguments don't fit its schema.  If calls repeat
     an identifier, results belong to the earliest.  A null identifier links
     with nothing, a null text is null in the JSON.  A schema that can't be
-    checked in full is an error before anything runs.
+    checked in full is an error before anything runs.  Arguments that aren't
+    JSON, hold half a character or are nested too deeply stay as text.
+    Repeated rows each have their own row, and an empty table gives an empty one.
     """
     for name, schema in schemas.items():
         check_schema(schema, name)
@@ -197,20 +216,22 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
                 if row["role"] == "call":
                     error = argument_error(row["text"], schemas.get(row["tool"]))
                     status = error or ("ok" if row["answers"] else "unanswered")
-                    arguments = row["text"] if error in ("not JSON", "unknown tool") else json.loads(row["text"])
+                    value, unread = read_arguments(row["text"])
+                    arguments = row["text"] if unread or error == "unknown tool" else value
                     message = {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["tool"], "arguments": arguments}}
                 elif row["role"] == "result":
                     status = "ok" if row["linked"] else "orphan"
                     message = {"role": "tool", "tool_call_id": row["call_id"], "name": row["called"], "content": row["text"]}
                 lines.append(canonical(message))
                 states.append(status)
-            kept = {name: batch.column(name) for name in ("conv_id", "place", "step")}
+            kept = {name: batch.column(name) for name in ("conv_id", "place", "step", "turn")}
             yield pa.RecordBatch.from_pydict(kept | {"status": pa.array(states, pa.string()), "json": pa.array(lines, pa.string())})
 
     return linked.select(
         "conv_id",
         F.when(follows, F.col("call.turn")).otherwise(F.col("turn")).cast("long").alias("place"),
         F.when(follows, 2).when(F.col("role") == "call", 1).otherwise(0).cast("int").alias("step"),
+        F.col("turn").cast("long").alias("turn"),
         "role",
         "text",
         "call_id",
@@ -218,4 +239,4 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
         "answers",
         F.col("call").isNotNull().alias("linked"),
         F.col("call.tool").alias("called"),
-    ).mapInArrow(write, "conv_id bigint, place bigint, step int, status string, json string")
+    ).mapInArrow(write, "conv_id bigint, place bigint, step int, turn bigint, status string, json string")

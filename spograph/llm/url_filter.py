@@ -28,8 +28,6 @@ RULES = (
 )
 #: Share of a host's rank that goes on over its links, and the relative change in a round below which a rank is settled.
 DAMPING, TOLERANCE = 0.85, 1e-6
-#: Rounds between two looks at the change, for short plans and few writes.
-ROUNDS = 4
 HREF = r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -85,11 +83,11 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     # Ranks only grow; ``before`` takes the same steps one round later.
     ranks, growing = given.withColumn("before", F.lit(0.0)), True
     while growing:
-        for _ in range(ROUNDS):
-            moved = ranks.join(over, ["kind", "host"]).select(
-                "kind", F.col("dst").alias("host"), *[(F.col(name) * F.col("share")).alias(name) for name in ("rank", "before")]
-            )
-            ranks = moved.unionByName(given).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        moved = ranks.join(over, ["kind", "host"]).select(
+            "kind", F.col("dst").alias("host"), *[(F.col(name) * F.col("share")).alias(name) for name in ("rank", "before")]
+        )
+        ranks = moved.unionByName(given).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        # Stored in every round, so that Spark can split the links of a host with very many.
         ranks = stored(ranks, "host_ranks")
         growing = not ranks.where(F.col("rank") - F.col("before") > TOLERANCE * F.col("rank")).isEmpty()
     return ranks.drop("before")

@@ -91,6 +91,9 @@ def test_languages_of_switched_text(odd_docs):
     assert scores[0] > 0.95 and 0.6 < scores[2] < 0.95 and scores[3] == scores[4] == 0
     assert language_id.label_languages(odd_docs, model).count() == odd_docs.count()
     assert language_id.language_runs(odd_docs, model).count() == odd_docs.count()
+    mixed = odd_docs.sparkSession.createDataFrame([(1, text(one), None, 7), (1, text(other), "x", 8), (None, "1 !", "k", 9)], "doc_id long, text string, lang string, score int")
+    assert [(row.doc_id, row.lang, row.score) for row in language_id.keep_languages(mixed, model).collect()] == [(1, "k", 7), (1, "s", 8)]
+    assert [row.lang for row in language_id.keep_languages(mixed, model, ["s"]).collect()] == ["s"]
     parts = [text(one, 30), text(other, 30), text(one, 30)]
     switched = "1  " + " \n".join(parts) + " !"
     docs = odd_docs.sparkSession.createDataFrame([(1, switched), (2, None), (3, "12 !")], "doc_id long, text string")
@@ -173,6 +176,34 @@ def test_tool_calls_are_linked(spark):
     assert json.loads(got[2].json) == {"role": "tool", "tool_call_id": "a", "name": "add", "content": "4"}
 
 
+def test_any_arguments_get_a_status(spark):
+    # Made-up arguments as cut-off or confused models write them, all in one turn.
+    texts = ['{"q":"\\ud83d"}', "[" * 100000, '{"q":NaN}', '{"q":1e999}', '{"q":"\\ud83d\\ude00"}', None]
+    rows = [(1, i % 2, "call", text, str(i), "ask") for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string")
+    got = {json.loads(row.json)["tool_call"]["id"]: row for row in tool_calls.link_tool_calls(messages, {"ask": {}}).collect()}
+    assert [got[str(i)].status for i in range(6)] == ["half a character", "nested too deeply", "not JSON", "not JSON", "unanswered", "not JSON"]
+    assert json.loads(got["0"].json)["tool_call"]["arguments"] == texts[0] and "\U0001f600" in got["4"].json
+    assert tool_calls.link_tool_calls(messages.limit(0), {"ask": {}}).count() == 0
+
+
+def test_results_stay_in_order_behind_their_call(spark):
+    # A made-up call with two results: both follow the call, in the order of their own turns.
+    rows = [(1, 3, "result", "late", "a", None), (1, 0, "result", "early", "a", None), (1, 1, "call", "{}", "a", "ask")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string")
+    got = tool_calls.link_tool_calls(messages, {"ask": {}}).orderBy("place", "step", "turn").collect()
+    assert [(row.place, row.step, row.turn) for row in got] == [(1, 1, 1), (1, 2, 0), (1, 2, 3)]
+
+
+def test_words_with_odd_letters_equal_the_library():
+    path, library = tokenizer("word_bpe_49k.json")
+    words = ["Don't", "É!'s", "İstanbul", "½x", "ΟΔΟΣ", "a\u0301b", "x<|endoftext|>Y", "\x1c|\x85|\xa0", "'Ve", "", "''s", "日本 9'll"]
+    texts = [a + gap + b for a in words for b in words for gap in ("", " ", "\t ")]
+    encoded = token_files.load(path).pieces.encode(texts)
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
 def test_schema_keywords():
     node = {"type": "object", "properties": {"next": {"anyOf": [{"$ref": "#/$defs/node"}, {"type": "null"}]}}, "required": ["next"]}
     cases = [
