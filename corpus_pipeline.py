@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from spograph.llm import byte_bpe, exact_dedup, language_id, mixing, near_dedup
 from spograph.session import stored, table_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: null texts and texts without letters."""
-    found = language_id.label_languages(docs, language_id.fit_documents(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("_id"))
-    has_letters = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
-    return docs.join(rejected.distinct(), docs["doc_id"].eqNullSafe(F.col("_id")) & ~has_letters, "left_anti")
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Keep documents in one of ``languages``, by default in any that is recognised, and set ``lang`` to what was found.
+
+    So documents that came without a language or with a wrong one leave with the
+    predicted one.  Null texts and texts without letters go.
+    """
+    return language_id.keep_languages(docs, language_id.fit_documents(docs), languages)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
