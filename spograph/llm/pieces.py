@@ -24,13 +24,13 @@ def cut(text: str) -> list[str | tuple[str]]:
 class PieceEncoder:
     """Encodes whole texts, calling ``encode_new`` once for all pieces not remembered."""
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
-        self.encode_new = encode_new
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
+        self.encode_new, self.remembered = encode_new, remembered
         self.known: dict[str | tuple[str], bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         documents, known = [cut(text) for text in texts], self.known
-        room = len(known) < REMEMBERED
+        room = len(known) < self.remembered
         new = list(set(chain.from_iterable(documents)).difference(known))
         known.update(zip(new, self.encode_new([p[0] if isinstance(p, tuple) else " " + p for p in new])))
         encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in documents]

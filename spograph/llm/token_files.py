@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spograph.llm.pieces import REMEMBERED, PieceEncoder
+from spograph.llm.pieces import PieceEncoder
 from spograph.llm.shingles import text_blocks
 from spograph.session import new_output_dir, stored, table_path
 
@@ -55,8 +56,11 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     return (shifted & np.uint64((1 << bits) - 1)).astype("<u4")
 
 
+#: Pieces, and words, that a Python worker remembers.
+REMEMBERED = 600_000
 #: Pieces of Latin letters are split into words here as the vocabulary file says; words outside this range are rare.
 BEYOND_LATIN = "\u0250"
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: How the file must normalise and split for that.
 LOWER_CASE_WORDS = (
@@ -79,20 +83,23 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = PieceEncoder(self._encode_pieces)
+        self.pieces = PieceEncoder(self._encode_pieces, REMEMBERED)
         self.words: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         steps, splits = ((rules.get(name) or {}).get(kind, [{}]) for name, kind in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
-        self.splits_words = (steps, splits[0].get("pattern", {}).get("Regex")) == LOWER_CASE_WORDS
         self.special = [token["content"] for token in rules["added_tokens"]]
+        rule = (steps, splits[0].get("pattern", {}).get("Regex"))
+        self.splits_words = rule == LOWER_CASE_WORDS and all(token.startswith("<") for token in self.special)
         self.bits = bits_for(self.tokenizer.get_vocab_size(with_added_tokens=True))
 
     def _words(self, piece: str) -> list[str]:
         """The words of a piece, or the piece itself if only the library can split it."""
-        if not self.splits_words or max(piece, default="") >= BEYOND_LATIN or any(token in piece for token in self.special):
+        if not self.splits_words or ("<" in piece and any(token in piece for token in self.special)):
             return [piece]
-        return WORDS.findall(piece.lower())
+        if piece.isascii():
+            return ASCII_WORDS.findall(piece.lower())
+        return [piece] if max(piece) >= BEYOND_LATIN else WORDS.findall(piece.lower())
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = list(map(self._words, pieces))
