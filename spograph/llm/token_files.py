@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -67,6 +68,9 @@ LOWER_CASE_WORDS = (
     [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
 )
+#: How byte-level vocabularies show the bytes that aren't printable Latin-1: as the letters from U+0100 on, in order.
+HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or 174 <= byte)]
+SHOWN = {byte: 256 + place for place, byte in enumerate(HIDDEN)}
 
 
 class WordTokenizer:
@@ -94,26 +98,36 @@ class WordTokenizer:
         self.bits = bits_for(self.tokenizer.get_vocab_size(with_added_tokens=True))
 
     def _words(self, piece: str) -> list[str]:
-        """The words of a piece, or the piece itself if only the library can split it."""
-        if not self.splits_words or ("<" in piece and any(token in piece for token in self.special)):
-            return [piece]
+        """The words of a piece; if only the library can split it, the piece itself behind a blank, which it drops."""
+        if "<" in piece and any(token in piece for token in self.special):
+            return [" " + piece]
         if piece.isascii():
             return ASCII_WORDS.findall(piece.lower())
-        return [piece] if max(piece) >= BEYOND_LATIN else WORDS.findall(piece.lower())
+        return [" " + piece] if max(piece) >= BEYOND_LATIN else WORDS.findall(piece.lower())
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if not self.splits_words:
+            return self._encode_whole(pieces)
         split = list(map(self._words, pieces))
         room = len(self.words) < REMEMBERED
-        new = list(set(chain.from_iterable(split)).difference(self.words))
-        self.words.update(zip(new, self._encode_words(new)))
+        new = set(chain.from_iterable(split)).difference(self.words)
+        whole = [word for word in new if word.startswith(" ") or not word]
+        self.words.update(zip(whole, self._encode_whole(whole)))
+        self.words.update((word, self._encode_word(word)) for word in new.difference(whole))
         encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
         if not room:
             for word in new:
                 del self.words[word]
         return encoded
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def _encode_word(self, word: str) -> bytes:
+        """A lower-case word that is split from its neighbours already."""
+        shown = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(SHOWN)
+        ids = [token.id for token in self.tokenizer.model.tokenize(shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_whole(self, pieces: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         lengths = [len(e.ids) for e in encoded]
         ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4", sum(lengths)).tobytes()
         ends = (np.cumsum(lengths) * 4).tolist()
