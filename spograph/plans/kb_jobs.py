@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spograph.graph import Graph, stack_kb_graph
-from spograph.operators import build, cycles, pairs, triads
+from spograph.operators import build, contradictions, cycles, pairs, rules, triads
 from spograph.operators.dense_ids import assign_dense_ids
 from spograph.plans import tables
 from spograph.session import new_output_dir, stored
@@ -15,6 +17,8 @@ from spograph.sources.kb import fact_line
 
 INFLUENCES = "<influences>"
 CITIZEN_OF = "<isCitizenOf>"
+#: Predicates that allow one value per subject.
+SINGLE_VALUED = ("<wasBornOnDate>", "<wasBornIn>")
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +150,19 @@ def country_influence_flows(spark: SparkSession, folder: str) -> DataFrame:
     return flows.groupBy("from_country", "to_country").agg(F.sum("n").alias("n_pairs"))
 
 
+def contradictory_kb_facts(spark: SparkSession, folder: str, predicates: Sequence[str] = SINGLE_VALUED) -> DataFrame:
+    """Entities with contradictory values where only one can be true, such as two birth dates."""
+    return contradictions.contradictory_facts(_facts(spark, folder), predicates)
+
+
+def kb_rule_mining(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules that chain two predicates into a third, with how often they hold.
+
+    :func:`spograph.operators.rules.predicted_facts` gives the facts that a rule would add.
+    """
+    return rules.mine_rules(_facts(spark, folder))
+
+
 def top_triad_scores(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` highest triad scores, ranked."""
     top = triads.triad_scores(_influence(spark, folder)).orderBy(F.col("score").desc(), F.col("id").asc()).limit(n)

@@ -206,3 +206,35 @@ SELECT a.country AS from_country, b.country AS to_country, count(*) AS n_pairs
 FROM links JOIN citizens a ON a.subject = src JOIN citizens b ON b.subject = dst
 GROUP BY a.country, b.country
 """
+
+CONTRADICTORY_KB_FACTS_SQL = KB_BASE + """
+, single AS (
+    SELECT DISTINCT subject, predicate, object FROM facts WHERE predicate IN ('<wasBornOnDate>', '<wasBornIn>')
+), clashes AS (
+    SELECT DISTINCT a.subject, a.predicate
+    FROM single a JOIN single b ON a.subject = b.subject AND a.predicate = b.predicate AND a.object < b.object
+    WHERE length(a.object) <> length(b.object) OR len(list_filter(range(1, length(a.object) + 1), lambda i:
+        a.object[i] <> b.object[i]
+        AND NOT (a.object[i] = '#' AND b.object[i] BETWEEN '0' AND '9')
+        AND NOT (b.object[i] = '#' AND a.object[i] BETWEEN '0' AND '9'))) > 0
+)
+SELECT subject, predicate, list_sort(list(DISTINCT object)) AS objects,
+       coalesce(list_sort(list(DISTINCT rdf_id) FILTER (WHERE rdf_id <> '')), []) AS fact_ids
+FROM facts JOIN clashes USING (subject, predicate) GROUP BY subject, predicate
+"""
+
+KB_RULE_MINING_SQL = KB_BASE + """
+, known AS (
+    SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM facts
+), chained AS (
+    SELECT DISTINCT a.p AS p1, b.p AS p2, a.s AS x, b.o AS z FROM known a JOIN known b ON a.o = b.s
+), judged AS (
+    SELECT p1, p2, q.p AS p3, count(*) AS n_known,
+           count(*) FILTER (WHERE EXISTS (SELECT 1 FROM known k WHERE k.s = x AND k.p = q.p AND k.o = z)) AS n_hold
+    FROM chained JOIN (SELECT DISTINCT s, p FROM known) q ON q.s = x GROUP BY p1, p2, q.p
+), sizes AS (
+    SELECT p1, p2, count(*) AS n_pairs FROM chained GROUP BY p1, p2
+)
+SELECT p1, p2, p3, n_pairs, n_hold, n_known, n_hold / n_pairs AS confidence, n_hold / n_known AS known_confidence
+FROM judged JOIN sizes USING (p1, p2) WHERE n_hold > 0
+"""

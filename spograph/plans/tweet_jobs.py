@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from spograph.functions.labels import attribute_map, join_attributes
 from spograph.functions.time import file_base_name, staged_hour
 from spograph.graph import Graph, stack_tweet_graph
-from spograph.operators import build, changes, coordination, degrees, lookup, motifs, pairs, records, subgraphs
+from spograph.operators import build, changes, coordination, degrees, erasure, lookup, motifs, pairs, records, subgraphs
 from spograph.plans import tables
 from spograph.session import new_output_dir, stored
 from spograph.sources import graph_json, kb, tweets
 
 # Vertex looked up when no node is given: a much-mentioned account.
 DEFAULT_NODE = "9921003"
+#: Accounts, each an id and a screen name, that are erased when none are given.
+ERASED_ACCOUNTS = (("40417", "relay_bot_7"), ("9921003", "daily_herald_feed"))
 #: Two edges from one vertex to another.
 TWO_RELATIONS = (("a", "first", "b"), ("a", "second", "b"))
 
@@ -89,6 +91,18 @@ def tweet_record_rebuild(spark: SparkSession, folder: str, dest: str | None = No
     return spark.read.parquet(dest)
 
 
+def account_erasure(
+    spark: SparkSession, folder: str, accounts: Sequence[tuple[str, str]] = ERASED_ACCOUNTS, dest: str | None = None
+) -> DataFrame:
+    """The tweet lines that remain when accounts are erased on request, written to ``dest``.
+
+    The accounts' own tweets go, and the links by which other tweets mention them.
+    """
+    dest = dest or new_output_dir(spark, "remaining_lines")
+    erasure.erase_accounts(tables.tweet_lines(spark, folder), accounts).write.mode("errorifexists").parquet(dest)
+    return spark.read.schema("file_name string, value string").parquet(dest)
+
+
 def coordinated_accounts(spark: SparkSession, folder: str, window: int = 60) -> DataFrame:
     """Pairs of accounts that post the same hashtag within ``window`` seconds, a sign of coordinated posting."""
     triples = tweets.read_tweet_triples(tables.tweet_lines(spark, folder))

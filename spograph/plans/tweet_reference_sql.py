@@ -410,3 +410,13 @@ SELECT id, direction, other, label, count(*) AS n_edges FROM (
     UNION ALL SELECT dst, 'in', src, label FROM edges
 ) GROUP BY id, direction, other, label
 """
+
+ACCOUNT_ERASURE_SQL = TWEET_BASE + """
+SELECT file_name, value FROM tw_parts
+WHERE NOT (contains(value, '|') AND split_part(value, '|', 1) IN (
+        SELECT subject FROM triples WHERE predicate = 'tweet_user_id' AND object IN ('40417', '9921003')))
+  AND line NOT IN (
+        SELECT line FROM triples
+        WHERE (predicate = 'tweet_entities_user_mentions_id' AND object IN ('40417', '9921003'))
+           OR (predicate = 'tweet_entities_user_mentions_screen_name' AND object IN ('relay_bot_7', 'daily_herald_feed')))
+"""

@@ -21,12 +21,13 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], root: str | Non
 
     Lines are split at ``\\n`` only, so a carriage return of a CRLF line end stays
     in the value, where the parsers expect it.  ``file_name`` is the path
-    relative to ``root`` when given, else the full path.
+    relative to ``root`` when given, else the full path.  ``root`` is a local
+    folder or the address of one on shared storage.
     """
     df = spark.read.option("lineSep", "\n").text(paths)
     name = F.col("_metadata.file_path")
     if root:
-        prefix = os.path.abspath(root).rstrip("/") + "/"
+        prefix = (root if "://" in root else os.path.abspath(root)).rstrip("/") + "/"
         name = F.regexp_replace(name, "^.*?" + re.escape(prefix), "")
     return df.select(name.alias("file_name"), F.col("value"))
 
