@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
 
 
 #: Pieces, and words, that a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED_PIECES, REMEMBERED = 1_000_000, 600_000
 #: Pieces of Latin letters are split into words here as the vocabulary file says; words outside this range are rare.
 BEYOND_LATIN = "\u0250"
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
@@ -77,7 +78,9 @@ class WordTokenizer:
     """The tokenizers library on whole texts, run once for each distinct word.
 
     Texts are cut into pieces at blanks.  A new piece such as ``"Word,`` mostly
-    consists of known words, so the library only gets the others.
+    consists of known words, so the library only gets the others.  Known pieces
+    lie in one Arrow array and their tokens in another, so all pieces of a
+    block are looked up at once.
     """
 
     def __init__(self, path: str):
@@ -87,8 +90,9 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = PieceEncoder(self._encode_pieces, REMEMBERED)
+        self.pieces = PieceEncoder(self._encode_whole, REMEMBERED)
         self.words: dict[str, bytes] = {}
+        self.known, self.lengths, self.tokens = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, "<u4")
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         steps, splits = ((rules.get(name) or {}).get(kind, [{}]) for name, kind in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")))
@@ -97,6 +101,28 @@ class WordTokenizer:
         self.splits_words = rule == LOWER_CASE_WORDS and all(token.startswith("<") for token in self.special)
         self.bits = bits_for(self.tokenizer.get_vocab_size(with_added_tokens=True))
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the place where each text begins, with the end of the last."""
+        if not self.splits_words:
+            encoded = self.pieces.encode(texts.to_pylist())
+            return np.frombuffer(b"".join(encoded), "<u4"), np.cumsum([0, *[len(ids) // 4 for ids in encoded]])
+        pieces = pc.split_pattern(texts, " ")
+        found = pieces.flatten().dictionary_encode()
+        rows = pc.index_in(found.dictionary, value_set=self.known)
+        new = found.dictionary.filter(rows.is_null())
+        encoded = self._encode_pieces(new.to_pylist())
+        rows = rows.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        rows[rows < 0] = np.arange(len(self.known), len(self.known) + len(new))
+        lengths = np.concatenate([self.lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4])
+        tokens = np.concatenate([self.tokens, np.frombuffer(b"".join(encoded), "<u4")])
+        if len(lengths) <= REMEMBERED_PIECES:
+            self.known, self.lengths, self.tokens = pa.concat_arrays([self.known, new]), lengths, tokens
+        begins, rows = np.cumsum(lengths) - lengths, rows[found.indices.to_numpy()]
+        counts = lengths[rows]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = tokens[np.repeat(begins[rows] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, ends[pieces.offsets.to_numpy()]
+
     def _words(self, piece: str) -> list[str]:
         """The words of a piece; if only the library can split it, the piece itself behind a blank, which it drops."""
         if "<" in piece and any(token in piece for token in self.special):
@@ -106,8 +132,6 @@ class WordTokenizer:
         return [" " + piece] if max(piece) >= BEYOND_LATIN else WORDS.findall(piece.lower())
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if not self.splits_words:
-            return self._encode_whole(pieces)
         split = list(map(self._words, pieces))
         room = len(self.words) < REMEMBERED
         new = set(chain.from_iterable(split)).difference(self.words)
@@ -153,13 +177,13 @@ def write_tokens(
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, start = load(tokenizer), np.array([end_id], "<u4").tobytes(), 0
+        encoder, start = load(tokenizer), 0
         for batch in batches:
             for first, _, offsets in text_blocks(batch.column("text"), BLOCK_BYTES):
                 part = batch.slice(first, len(offsets) - 1)
-                encoded = encoder.pieces.encode(part.column("text").fill_null("").to_pylist())
-                places = np.cumsum([0, *[len(ids) // 4 + 1 for ids in encoded]])
-                stream = np.frombuffer(end.join(encoded) + end, "<u4")
+                ids, places = encoder.encode(part.column("text").fill_null(""))
+                stream = np.insert(ids, places[1:], end_id)
+                places = places + np.arange(len(places))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "shard": part.column("shard")[:1],

@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -195,13 +196,18 @@ def test_results_stay_in_order_behind_their_call(spark):
     assert [(row.place, row.step, row.turn) for row in got] == [(1, 1, 1), (1, 2, 0), (1, 2, 3)]
 
 
-def test_words_with_odd_letters_equal_the_library():
+def test_words_with_odd_letters_equal_the_library(monkeypatch):
     path, library = tokenizer("word_bpe_49k.json")
     words = ["Don't", "É!'s", "İstanbul", "½x", "ΟΔΟΣ", "a\u0301b", "x<|endoftext|>Y", "\x1c|\x85|\xa0", "'Ve", "", "''s", "日本 9'll"]
     texts = [a + gap + b for a in words for b in words for gap in ("", " ", "\t ")]
-    encoded = token_files.load(path).pieces.encode(texts)
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+    encoder = token_files.WordTokenizer(path)
+    for room in (20, 20, 1000):  # first with room for a few pieces only, then with pieces known already
+        monkeypatch.setattr(token_files, "REMEMBERED_PIECES", room)
+        for first in range(0, len(texts), 7):
+            ids, places = encoder.encode(pa.array(texts[first : first + 7]))
+            assert [ids[a:b].tolist() for a, b in zip(places, places[1:])] == expected[first : first + 7]
+    assert 20 < len(encoder.known) < 1000
 
 
 def test_schema_keywords():
