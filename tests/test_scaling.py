@@ -3,11 +3,52 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spograph import session
-from spograph.operators import iterative
+from spograph.operators import iterative, learning
+
+
+def _proximity(edges, decay=0.8):
+    """The proximity of all pairs by matrix powers."""
+    names = sorted({v for e in edges for v in e})
+    at = {v: i for i, v in enumerate(names)}
+    links = np.zeros((len(names), len(names)))
+    for a, b in edges:
+        if a != b:
+            links[at[a], at[b]] = links[at[b], at[a]] = 1
+    degree = links.sum(axis=1)
+    walk = links / degree[:, None]
+    power, total = np.eye(len(names)), 0
+    for k in range(1, 5):
+        power = power @ walk
+        total = total + decay**k * power
+    return names, total * (1 + degree[:, None] / degree[None, :])
+
+
+def test_walk_proximity_with_hubs(spark):
+    draw = random.Random(5)
+    edges = [(f"v{draw.randrange(40)}", f"v{draw.randrange(40)}") for _ in range(70)]
+    edges += [(hub, f"v{i}") for hub, every in (("hub", 1), ("v3", 2)) for i in range(0, 40, every)]
+    names, want = _proximity(edges)
+    pairs = spark.createDataFrame([(a, b) for a in names for b in names if a != b], "subject string, object string")
+    got = {(r.subject, r.object): r.ppr for r in learning.walk_proximity(spark.createDataFrame(edges, "src string, dst string"), pairs).collect()}
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            if a != b:
+                assert got.get((a, b), 0) == pytest.approx(want[i, j], rel=1e-9, abs=1e-12)
+
+
+def test_walk_proximity_beside_a_large_hub(spark):
+    # Two steps lead from each of these 30,000 vertices to all others.
+    n = 30_000
+    star = spark.range(n).select(F.concat(F.lit("leaf"), "id").alias("src"), F.lit("hub").alias("dst"))
+    pairs = spark.range(n - 1).select(F.concat(F.lit("leaf"), "id").alias("subject"), F.concat(F.lit("leaf"), F.col("id") + 1).alias("object"))
+    low, high, count = learning.walk_proximity(star, pairs).agg(F.min("ppr"), F.max("ppr"), F.count("ppr")).first()
+    assert count == n - 1
+    assert low == pytest.approx(2 * (0.8**2 + 0.8**4) / n) and high == pytest.approx(low)
 
 
 def _named_files(folder):
