@@ -57,7 +57,7 @@ def _named_files(folder):
     return sum(size for size in sizes if size > 4000)
 
 
-@pytest.mark.parametrize("algorithm", ["pagerank", "cores", "communities"])
+@pytest.mark.parametrize("algorithm", ["pagerank", "cores", "communities", "strong components"])
 def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, algorithm):
     # Names of 2,000 letters that don't compress; a chain of links with a ring at its end.
     draw = random.Random(3)
@@ -69,6 +69,7 @@ def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, a
         "pagerank": lambda: iterative.pagerank(ends, links),
         "cores": lambda: iterative.core_numbers(links),
         "communities": lambda: iterative.label_propagation(links),
+        "strong components": lambda: iterative.strongly_connected_components(ends, links),
     }[algorithm]
     before = session.shared_dir(spark)
     monkeypatch.setattr(session, "shared_dir", lambda _: scratch)
