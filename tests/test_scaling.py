@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spograph import session
-from spograph.operators import iterative, learning
+from spograph.operators import coordination, iterative, learning
 
 
 def _proximity(edges, decay=0.8):
@@ -80,3 +80,12 @@ def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, a
         spark.sparkContext.setCheckpointDir(before)
     # The names are kept in a fixed number of tables, however many rounds there are.
     assert _named_files(scratch) < 12 * 40 * 2000
+
+
+def test_posts_that_share_several_tags_count_once(spark):
+    # Made-up posts.
+    posts = [("1", "ann", 0, ["x", "y"]), ("2", "bob", 30, ["x", "y", "z"]), ("3", "bob", 60, ["y"]), ("4", "bob", 61, ["x"]), ("5", "ann", 5, ["z"])]
+    table = spark.createDataFrame(posts, "tweet string, author string, at long, hashtags array<string>").withColumn("created_at", F.timestamp_seconds("at"))
+    found = coordination.coordinated_pairs(table, 60)
+    assert [tuple(r) for r in found.collect()] == [("ann", "bob", 3, 3)]
+    assert "Expand" not in found._jdf.queryExecution().toString()
