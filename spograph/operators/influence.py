@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spograph.operators.dense_ids import number_vertices
 from spograph.session import new_output_dir, stored
 
 
@@ -51,9 +52,10 @@ def seed_set(edges: DataFrame, k: int = 15, first: int = 100) -> DataFrame:
     number of its two-step walks is one at the start.  In each round, the
     ``first`` vertices of the highest bounds are counted, then all others whose
     bound is no lower than the best count, if there are any: the rest can't win.
+    Vertices are counted by number, in the order of their names.
     """
     spark = edges.sparkSession
-    pairs = edges.select("src", "dst")
+    names, pairs = number_vertices(edges)
     ids = pairs.select(F.explode(F.array("src", "dst")).alias("src")).select("src", F.col("src").alias("dst"))
     # With an edge from each vertex to itself, two steps cover none and one too.
     steps = stored(pairs.unionByName(ids).distinct(), "seed_steps")
@@ -69,13 +71,13 @@ def seed_set(edges: DataFrame, k: int = 15, first: int = 100) -> DataFrame:
     def counts(candidates: DataFrame) -> DataFrame:
         found = reach(candidates)
         if chosen:
-            found = found.join(spark.read.schema("reached string").parquet(covered_dir).select("reached"), "reached", "left_anti")
+            found = found.join(spark.read.schema("reached bigint").parquet(covered_dir).select("reached"), "reached", "left_anti")
         new = found.groupBy("id").agg(F.count(F.lit(1)).alias("n_new"))
         # A candidate that adds nothing keeps a row, and so gets a bound of 0.
         return stored(candidates.select("id").join(new, "id", "left").select("id", F.coalesce("n_new", F.lit(0)).alias("n_new")), "seed_counts")
 
     best_first = [F.col("n_new").desc(), F.col("id")]
-    chosen: list[tuple[int, str, int, int]] = []
+    chosen: list[tuple[int, int, int, int]] = []
     total = 0
     while len(chosen) < k:
         highest = bounds.orderBy(F.col("bound").desc(), "id").take(first + 1)
@@ -90,10 +92,11 @@ def seed_set(edges: DataFrame, k: int = 15, first: int = 100) -> DataFrame:
             best = counted.orderBy(*best_first).first()
         if best.n_new == 0:
             break
-        winner = spark.createDataFrame([(best.id,)], "id string")
+        winner = spark.createDataFrame([(best.id,)], "id bigint")
         reach(winner).select("reached").write.parquet(f"{covered_dir}/place={len(chosen)}")
         total += best.n_new
         chosen.append((len(chosen) + 1, best.id, best.n_new, total))
         left = bounds.join(counted, "id", "left")
         bounds = stored(left.select("id", F.coalesce("n_new", "bound").alias("bound")), "seed_bounds")
-    return spark.createDataFrame(chosen, "rank int, id string, n_new long, n_total long")
+    seeds = spark.createDataFrame(chosen, "rank int, id bigint, n_new long, n_total long")
+    return names.join(F.broadcast(seeds), "id").select("rank", F.col("name").alias("id"), "n_new", "n_total")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spograph import session
-from spograph.operators import coordination, iterative, learning
+from spograph.operators import coordination, influence, iterative, learning
 
 
 def _proximity(edges, decay=0.8):
@@ -57,7 +57,7 @@ def _named_files(folder):
     return sum(size for size in sizes if size > 4000)
 
 
-@pytest.mark.parametrize("algorithm", ["pagerank", "cores", "communities", "strong components"])
+@pytest.mark.parametrize("algorithm", ["pagerank", "cores", "communities", "strong components", "seeds"])
 def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, algorithm):
     # Names of 2,000 letters that don't compress; a chain of links with a ring at its end.
     draw = random.Random(3)
@@ -70,6 +70,7 @@ def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, a
         "cores": lambda: iterative.core_numbers(links),
         "communities": lambda: iterative.label_propagation(links),
         "strong components": lambda: iterative.strongly_connected_components(ends, links),
+        "seeds": lambda: influence.seed_set(links, 10),
     }[algorithm]
     before = session.shared_dir(spark)
     monkeypatch.setattr(session, "shared_dir", lambda _: scratch)
