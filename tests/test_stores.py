@@ -1,6 +1,7 @@
 """Stored graphs: lookups, differences, and scores and summaries kept current."""
 
 import collections
+import os
 import random
 
 import pytest
@@ -118,3 +119,18 @@ def test_staged_partitions_carry_the_hour_of_the_file(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     staged = spark.read.option("basePath", f"{scratch}/out/staged").parquet(f"{scratch}/out/staged")
     assert {(row.file_name, str(row.staged_hour)) for row in staged.collect()} == {(name, name[7:17]) for name, _ in rows}
+
+
+def test_answers_share_equal_documents(spark, scratch):
+    # Made-up tweets with one tag; its document is longer than a megabyte.
+    lines = spark.range(6000).select(F.lit("tweets/2031030100.txt").alias("file_name"), F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("|tweet_entities_hashtags_text|tag")).alias("value"))
+    lines.write.parquet(f"{scratch}/tweet_lines.parquet")
+    node = F.when(F.col("id") < 250, "tag").when(F.col("id") < 252, "nobody")
+    requests = spark.range(254).select(F.col("id").alias("request_id"), F.timestamp_seconds("id").alias("requested_at"), node.alias("node_id"), F.lit("web").alias("client"))
+    requests.write.parquet(f"{scratch}/graph_requests.parquet")
+    found = tweet_jobs.node_neighborhood_lookup(spark, scratch, f"{scratch}/out")
+    sizes = found.groupBy("node_id", "n_edges", "n_vertices", F.length("doc").alias("size")).count().collect()
+    assert {(r.node_id, r.n_edges, r.n_vertices, r["count"]) for r in sizes} == {("tag", 6000, 6001, 250), ("nobody", 0, 0, 2), (None, 0, 0, 2)}
+    longest = max(r["size"] for r in sizes)
+    files = f"{scratch}/out/answers"
+    assert 1 << 20 < longest and sum(os.path.getsize(f"{files}/{name}") for name in os.listdir(files)) < 10 * longest
