@@ -68,10 +68,12 @@ def pair_table(edges: DataFrame, degrees: DataFrame, keys: Sequence[str] = ()) -
     the work back to the parser.
     """
     k = _k(keys)
-    pairs = edges.groupBy(*k, "src", "dst").agg(F.count(F.lit(1)).alias("n"))
     d_src = degrees.select(*k, F.col("id").alias("src"), F.col("outdegree").alias("d_src"))
     d_dst = degrees.select(*k, F.col("id").alias("dst"), F.col("outdegree").alias("d_dst"))
-    return stored(pairs.join(d_src, [*k, "src"]).join(d_dst, [*k, "dst"]), "triad_pairs")
+    # Edges into sinks, often most of them, go before anything else is shuffled.
+    inner = edges.select(*k, "src", "dst").join(d_dst, [*k, "dst"])
+    pairs = inner.groupBy(*k, "src", "dst", "d_dst").agg(F.count(F.lit(1)).alias("n"))
+    return stored(pairs.join(d_src, [*k, "src"]).select(*k, "src", "dst", "n", "d_src", "d_dst"), "triad_pairs")
 
 
 def walk_weights(pairs: DataFrame, keys: Sequence[str] = (), distinct: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spograph import session
-from spograph.operators import coordination, influence, iterative, learning
+from spograph.operators import coordination, influence, iterative, learning, triads
 
 
 def _proximity(edges, decay=0.8):
@@ -90,3 +90,18 @@ def test_posts_that_share_several_tags_count_once(spark):
     found = coordination.coordinated_pairs(table, 60)
     assert [tuple(r) for r in found.collect()] == [("ann", "bob", 3, 3)]
     assert "Expand" not in found._jdf.queryExecution().toString()
+
+
+def test_edges_into_sinks_go_before_pairs_are_counted(spark, monkeypatch):
+    plans = []
+
+    def planned(frame, job):
+        plans.append((job, frame._jdf.queryExecution().optimizedPlan().toString()))
+        return session.stored(frame, job)
+
+    monkeypatch.setattr(triads, "stored", planned)
+    edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "a"), ("a", "sink"), ("b", "sink")], "src string, dst string")
+    pairs = triads.pair_table(edges, triads.out_degree_table(edges))
+    assert sorted(tuple(r) for r in pairs.collect()) == [("a", "b", 2, 3, 2), ("b", "a", 1, 2, 3)]
+    plan = dict(plans)["triad_pairs"]
+    assert plan.rindex("Join") > plan.rindex("Aggregate")
