@@ -19,17 +19,17 @@ def shortest_chains(edges: DataFrame, source: str) -> DataFrame:
     Each round writes the vertices one hop further to their own folder, so no
     vertex is written twice.  All chains of a round are equally long; so the
     smallest chain of a vertex extends the smallest one of a vertex before it.
+    Chains hold vertex numbers, in the order of the names, until all are found.
     """
     spark = edges.sparkSession
-    pairs = stored(edges.select("src", "dst").distinct(), "chain_pairs")
+    names, pairs = number_vertices(edges.select("src", "dst").distinct())
     reached = new_output_dir(spark, "chains")
-    schema = "id string, chain array<string>, hops int"
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
-    found = ends.where(F.col("id") == source).distinct().select("id", F.array("id").alias("chain"))
+    schema = "id bigint, chain array<bigint>, hops int"
+    found = names.where(F.col("name") == source).select("id", F.array("id").alias("chain"))
     hops = 0
     while True:
         found.write.parquet(f"{reached}/hops={hops}")
-        last = spark.read.schema("id string, chain array<string>").parquet(f"{reached}/hops={hops}")
+        last = spark.read.schema("id bigint, chain array<bigint>").parquet(f"{reached}/hops={hops}")
         if last.isEmpty():
             break
         known = spark.read.schema(schema).parquet(reached).select("id")
@@ -37,7 +37,9 @@ def shortest_chains(edges: DataFrame, source: str) -> DataFrame:
         found = onward.groupBy(F.col("dst").alias("id")).agg(F.min("chain").alias("chain"))
         found = found.select("id", F.concat("chain", F.array("id")).alias("chain"))
         hops += 1
-    return spark.read.schema(schema).parquet(reached).select("id", "hops", "chain")
+    places = spark.read.schema(schema).parquet(reached).select(F.col("id").alias("end"), "hops", F.posexplode("chain").alias("place", "id"))
+    named = places.join(names, "id").groupBy("end", "hops").agg(F.array_sort(F.collect_list(F.struct("place", "name"))).alias("chain"))
+    return named.select(F.element_at("chain.name", -1).alias("id"), "hops", F.col("chain.name").alias("chain"))
 
 
 def seed_set(edges: DataFrame, k: int = 15, first: int = 100) -> DataFrame:

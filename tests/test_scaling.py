@@ -57,7 +57,7 @@ def _named_files(folder):
     return sum(size for size in sizes if size > 4000)
 
 
-@pytest.mark.parametrize("algorithm", ["pagerank", "cores", "communities", "strong components", "seeds"])
+@pytest.mark.parametrize("algorithm", ["pagerank", "cores", "communities", "strong components", "seeds", "chains"])
 def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, algorithm):
     # Names of 2,000 letters that don't compress; a chain of links with a ring at its end.
     draw = random.Random(3)
@@ -71,6 +71,7 @@ def test_long_names_are_not_stored_in_every_round(spark, scratch, monkeypatch, a
         "communities": lambda: iterative.label_propagation(links),
         "strong components": lambda: iterative.strongly_connected_components(ends, links),
         "seeds": lambda: influence.seed_set(links, 10),
+        "chains": lambda: influence.shortest_chains(links, names[0]),
     }[algorithm]
     before = session.shared_dir(spark)
     monkeypatch.setattr(session, "shared_dir", lambda _: scratch)
