@@ -1,10 +1,9 @@
 """Keeping stored tables current by merging new input instead of rebuilding.
 
-Tweet graph: staged hours are merged one at a time in ascending order.  A
-merge appends one delta for the hour, ``hours/staged_hour=<h>/run=<id>``,
-holding its edges and one row per vertex attribute (the ``id`` marker
-included).  The hour is then entered in the merge record; deltas without an
-entry are never read.  A rerun skips merged hours, and a job stopped midway
+Tweet graph: staged hours are merged one at a time in ascending order.  Each
+has a delta, ``hours/staged_hour=<h>/run=<id>``, holding its edges and one row
+per vertex attribute (the ``id`` marker included).  A merge enters the hour in
+the merge record; deltas without an entry are never read.  A rerun skips merged hours, and a job stopped midway
 resumes at the first hour without an entry.
 
 Vertices are upserted by id with merge-on-read: the vertex table is the latest
@@ -88,29 +87,38 @@ def compact(spark: SparkSession, store: str) -> None:
     spark.createDataFrame([(hours, path)], SNAPSHOT_SCHEMA).write.mode("append").parquet(f"{store}/snapshots")
 
 
+def _record_hour(spark: SparkSession, store: str, staged_hour: str, run: str) -> None:
+    """Enter an hour in the merge record, with the run that wrote its delta."""
+    record = spark.range(1, numPartitions=1).select(F.lit(staged_hour).alias("staged_hour"), F.lit(run).alias("run"))
+    record.write.mode("append").parquet(f"{store}/merged")
+
+
 def merge_hour(store: str, staged_hour: str, delta: DataFrame) -> None:
     """Append one hour's delta, then record the hour as merged, even if it holds no graph rows."""
     run = f"r{uuid.uuid4().hex}"
     delta.drop("staged_hour").write.mode("errorifexists").parquet(f"{store}/hours/staged_hour={staged_hour}/run={run}")
-    record = delta.sparkSession.createDataFrame([(staged_hour, run)], MERGED_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(f"{store}/merged")
+    _record_hour(delta.sparkSession, store, staged_hour, run)
 
 
 def merge_staged_hours(spark: SparkSession, staged: str, store: str) -> list[str]:
-    """Merge every staged hour not yet in the store, in ascending order, then compact."""
+    """Merge every staged hour not yet in the store, in ascending order, then compact.
+
+    One hour is too small to keep a cluster busy, so the deltas of all waiting
+    hours are written by one job.  The hours then enter the merge record one at
+    a time, which is what makes their deltas part of the stored graph.
+    """
     lines = spark.read.schema(STAGED_SCHEMA).parquet(staged).select("file_name", "value", "staged_hour")
     hours = sorted(r.staged_hour for r in lines.select("staged_hour").distinct().collect())
     done = set(merged_hours(spark, store))
-    # One plan for all hours; each merge filters it to one hour's partition.
-    delta = build.tweet_graph_rows(lines)
-    merged = []
-    for h in hours:
-        if h in done:
-            continue
-        merge_hour(store, h, delta.where(F.col("staged_hour") == F.lit(h)))
-        merged.append(h)
+    waiting = [h for h in hours if h not in done]
+    if waiting:
+        run = f"r{uuid.uuid4().hex}"
+        deltas = build.tweet_graph_rows(lines.where(F.col("staged_hour").isin(waiting))).withColumn("run", F.lit(run))
+        deltas.write.mode("append").partitionBy("staged_hour", "run").parquet(f"{store}/hours")
+        for h in waiting:
+            _record_hour(spark, store, h, run)
     compact(spark, store)
-    return merged
+    return waiting
 
 
 def incremental_tweet_graph_merge(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

@@ -85,3 +85,16 @@ def test_dictionary_upsert_keeps_ids(spark, scratch):
     names = incremental_jobs.read_dictionary(spark, store).select(F.col("id").alias("src"), F.col("name").alias("s"))
     decoded = {(r.s, r.label) for r in edges.join(names, "src").collect()}
     assert decoded == {("<b>", "<p>"), ("<a>", "<p>"), ("<c>", "<p>"), ("<e>", "<p>")}
+
+
+def test_waiting_hours_are_parsed_in_one_job(spark, scratch):
+    # Made-up lines, one for each hour.
+    rows = [(f"tweets/20310301{h:02}.txt", f"t{h}|tweet_user_id|u{h % 3}") for h in range(5)]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    hourly_jobs.stage_hourly(lines, f"{scratch}/staging")
+    merged = incremental_jobs.merge_staged_hours(spark, f"{scratch}/staging/staged", f"{scratch}/store")
+    assert merged == [f"20310301{h:02}" for h in range(5)]
+    record = spark.read.parquet(f"{scratch}/store/merged")
+    assert (record.count(), record.select("run").distinct().count()) == (5, 1)
+    got = stack_tweet_graph(incremental_jobs.stored_graph(spark, f"{scratch}/store"))
+    assert spark_rows(got) == spark_rows(stack_tweet_graph(build.tweet_graph(lines)))
