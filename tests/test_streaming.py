@@ -90,3 +90,15 @@ def test_request_neighborhoods(spark, sf_small, scratch):
     jobs.run_request_neighborhoods(spark, source, tables.tweet_lines(spark, sf_small), dest)
     want = tweet_jobs.node_neighborhood_lookup(spark, sf_small).select("request_id", "node_id", "n_edges", "n_vertices")
     assert spark_rows(jobs.request_neighborhoods_result(spark, dest)) == spark_rows(want)
+
+
+def test_a_batch_takes_a_bounded_share_of_the_files(spark, scratch, monkeypatch):
+    # Made-up lines of three hours, one file each.
+    for h in range(3):
+        lines = spark.createDataFrame([(f"tweets/203103010{h}.txt", f"t{h}|tweet_user_id|u")], "file_name string, value string")
+        lines.coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    jobs.run_hourly_edge_counts(spark, f"{scratch}/lines", f"{scratch}/out")
+    log = jobs.read_changelog(spark, f"{scratch}/out/counts", jobs.HOUR_LABEL_SRC_ROW)
+    assert log.select("batch_id").distinct().count() == 3
+    assert [row["n_edges"] for row in jobs.hourly_edge_counts_result(spark, f"{scratch}/out").collect()] == [1, 1, 1]
