@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from spograph.operators import rules
 from spograph.operators.contradictions import contradictory_facts, values_disagree
 from spograph.operators.erasure import erase_accounts
 from spograph.operators.rules import mine_rules, predicted_facts
@@ -67,3 +68,13 @@ def test_erasure(spark):
     assert sorted(tuple(r) for r in left.collect()) == sorted(stay)
     assert sorted(tuple(r) for r in erase_accounts(left, [("7", "seven")]).collect()) == sorted(stay)
     assert erase_accounts(lines, [("9", "nine")]).count() == erase_accounts(lines, []).count() == lines.count()
+
+
+def test_pairs_through_one_entity_are_dealt_to_many_tasks(spark, monkeypatch):
+    # Made-up facts: 20 entities point to "m", which points to 20 others.
+    rows = [(f"a{i}", "p", "m") for i in range(20)] + [("m", "q", f"b{i}") for i in range(20)]
+    facts = spark.createDataFrame(rows, "subject string, predicate string, object string")
+    monkeypatch.setattr(rules, "TASK_WALKS", 20, raising=False)
+    pairs = rules.chained_pairs(facts, facts)
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(("p", "q", f"a{i}", f"b{j}") for i in range(20) for j in range(20))
+    assert pairs.select(F.spark_partition_id().alias("task")).distinct().count() > 10
