@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from spograph.functions.time import file_base_name, staged_hour
 from spograph.operators import build, degrees
-from spograph.session import checkpointed
+from spograph.session import checkpointed, stored
 from spograph.sources import kb, tweets
 from spograph.sources.lines import LINE_SCHEMA, stream_source_path
 from spograph.streaming.changelog import changelog_writer, latest_values, read_changelog
@@ -179,12 +179,12 @@ def run_hub_watch(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_degrees(batch, batch_id)
-        touched = batch.select("hour").distinct()
-        current = latest_values(
-            read_changelog(batch.sparkSession, degree_log, HOUR_DEGREE_ROW).join(touched, "hour", "left_semi"),
-            ["hour", "id"],
-            ["degree"],
-        )
+        # Read back from the log, as each use of ``batch`` itself would run the stream and update its state anew.
+        log = read_changelog(batch.sparkSession, degree_log, HOUR_DEGREE_ROW)
+        touched = stored(log.where(F.col("batch_id") == batch_id).select("hour").distinct(), "touched_hours")
+        # Degrees only grow, so a row below the limit is either outdated or no hub.
+        eligible = log.where(F.col("degree") >= min_degree).join(touched, "hour", "left_semi")
+        current = latest_values(eligible, ["hour", "id"], ["degree"])
         hubs = degrees.top_hubs(current, k, min_degree, ["hour"]).select(
             "hour", "id", "degree", F.col("rank").cast("bigint").alias("rank")
         )

@@ -62,6 +62,35 @@ def test_hourly_counts_and_hub_watch_restart(spark, sf_small, scratch, tweet_lan
     assert spark_rows(jobs.hub_watch_result(spark, hubs)) == spark_rows(want)
 
 
+def test_hub_watch_runs_each_batch_once(spark, scratch, monkeypatch):
+    # Made-up lines: three tweets of one hour by one author, then a late one that lifts another author to the limit.
+    def lines(name, rows):
+        table = [("2017/" + name, f"{tweet}|tweet_user_id|{author}") for tweet, author in rows]
+        spark.createDataFrame(table, "file_name string, value string").coalesce(1).write.parquet(f"{scratch}/in/{name}_{len(rows)}")
+
+    plans, writer = [], jobs.changelog_writer
+
+    def planned(out):
+        def write(frame, batch_id):
+            plans.append((os.path.basename(out), frame._jdf.queryExecution().optimizedPlan().toString()))
+            writer(out)(frame, batch_id)
+
+        return write
+
+    monkeypatch.setattr(jobs, "changelog_writer", planned)
+    lines("2017010203.txt", [("1", "ann"), ("2", "ann"), ("3", "ann"), ("4", "bob"), ("5", "bob")])
+    jobs.run_hub_watch(spark, f"{scratch}/in/*", f"{scratch}/out")
+    assert [(r.id, r.rank, r.degree) for r in jobs.hub_watch_result(spark, f"{scratch}/out").collect()] == [("ann", 1, 3)]
+    lines("2017010203.txt", [("6", "bob"), ("7", "bob")])
+    lines("2017010204.txt", [("8", "ann")])
+    jobs.run_hub_watch(spark, f"{scratch}/in/*", f"{scratch}/out")
+    found = jobs.hub_watch_result(spark, f"{scratch}/out").orderBy("rank").collect()
+    assert [(r.id, r.rank, r.degree) for r in found] == [("bob", 1, 4), ("ann", 2, 3)]
+    # Only the degrees come from the stream; the hubs are read from what was written.
+    streamed = {name for name, plan in plans if "LogicalRDD" in plan}
+    assert streamed == {"degrees"}, plans
+
+
 def test_ingest_restart_is_exactly_once(spark, sf_small, scratch, tweet_landing):
     lines, landing, first, second = tweet_landing
     dest = os.path.join(scratch, "out")
