@@ -23,7 +23,7 @@ Listing all two-hop walks is quadratic in the degrees, so scoring never does:
   degree, then name), so no vertex expands more than about ``sqrt(2m)``
   higher-ranked neighbours; the six orientations of a triangle are then
   checked against the six directed multiplicities carried along;
-* closed triads with a repeated vertex need a self-loop and come from joins
+* closed triads with a repeated vertex need a self-loop and come from one join
   with the (small) self-loop table;
 * ``ac = walk weight - weight of the distinct closed triads``.
 
@@ -201,9 +201,8 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     ``d(v1) d(v2) d(v3)``.
     """
     k = _k(keys)
-    cols = [*k, "v1", "v2", "v3", "m", "mw", "w"]
-    tri = triangles(undirected_pairs(pairs, k), k)
-    w_abc = triad_weight("d_a", "d_b", "d_c")
+    # Read for the ranks, the triangles and the self-loops: grouped once.
+    upairs = stored(undirected_pairs(pairs, k), "triad_undirected_pairs")
 
     def orient(v1: str, v2: str, v3: str, e12: str, e23: str, e13: str) -> Column:
         mw = exact(F.col(e12)) * exact(F.col(e23))
@@ -213,7 +212,13 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
             m.cast(EXACT).alias("m"), mw.cast(EXACT).alias("mw"),
         )
 
-    perms = F.array(
+    def closed(table: DataFrame, weight: Column, *triads: Column) -> DataFrame:
+        each = table.select(*k, F.explode(F.array(*triads)).alias("t"), weight.alias("w"))
+        return each.where(F.col("t.m") > 0).select(*k, "t.v1", "t.v2", "t.v3", "t.m", "t.mw", "w")
+
+    distinct_three = closed(
+        triangles(upairs, k),
+        triad_weight("d_a", "d_b", "d_c"),
         orient("a", "b", "c", "n_ab", "n_bc", "n_ac"),
         orient("a", "c", "b", "n_ac", "n_cb", "n_ab"),
         orient("b", "a", "c", "n_ba", "n_ac", "n_bc"),
@@ -221,70 +226,31 @@ def closed_triad_groups(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         orient("c", "a", "b", "n_ca", "n_ab", "n_cb"),
         orient("c", "b", "a", "n_cb", "n_ba", "n_ca"),
     )
-    distinct_three = (
-        tri.select(*k, F.explode(perms).alias("t"), w_abc.alias("w"))
-        .where(F.col("t.m") > 0)
-        .select(*k, "t.v1", "t.v2", "t.v3", "t.m", "t.mw", "w")
-    )
 
-    loops = pairs.where(F.col("src") == F.col("dst")).select(
-        *k, F.col("src").alias("x"), F.col("n").alias("n_xx"), F.col("d_src").alias("d_x")
-    )
-    proper = pairs.where(F.col("src") != F.col("dst"))
-    # X->X, X->X, X->X
-    xxx = loops.select(
-        *k,
-        F.col("x").alias("v1"),
-        F.col("x").alias("v2"),
-        F.col("x").alias("v3"),
-        (exact("n_xx") * exact("n_xx") * exact("n_xx")).cast(EXACT).alias("m"),
-        (exact("n_xx") * exact("n_xx")).cast(EXACT).alias("mw"),
-        triad_weight("d_x", "d_x", "d_x").alias("w"),
-    )
-    # X->X then X->Y, closed by X->Y
-    xxy = proper.join(loops.withColumnRenamed("x", "src"), [*k, "src"]).select(
-        *k,
-        F.col("src").alias("v1"),
-        F.col("src").alias("v2"),
-        F.col("dst").alias("v3"),
-        (exact("n_xx") * exact("n") * exact("n")).cast(EXACT).alias("m"),
-        (exact("n_xx") * exact("n")).cast(EXACT).alias("mw"),
-        triad_weight("d_src", "d_src", "d_dst").alias("w"),
-    )
-    # X->Y then Y->Y, closed by X->Y
-    xyy = proper.join(
-        loops.select(*k, F.col("x").alias("dst"), F.col("n_xx").alias("n_yy")), [*k, "dst"]
-    ).select(
-        *k,
-        F.col("src").alias("v1"),
-        F.col("dst").alias("v2"),
-        F.col("dst").alias("v3"),
-        (exact("n") * exact("n") * exact("n_yy")).cast(EXACT).alias("m"),
-        (exact("n") * exact("n_yy")).cast(EXACT).alias("mw"),
-        triad_weight("d_src", "d_dst", "d_dst").alias("w"),
+    # Stored, the few self-loops have a known size, so the edges needn't be shuffled to meet them.
+    loops = stored(
+        pairs.where(F.col("src") == F.col("dst")).select(
+            *k, F.col("src").alias("x"), F.col("n").alias("n_xx"), F.col("d_src").alias("d_x")
+        ),
+        "triad_loops",
     )
-    # X->Y then Y->X, closed by the self-loop X->X
-    back = proper.select(*k, F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("n").alias("n_back"))
-    xyx = (
-        proper.join(back, [*k, "src", "dst"])
-        .join(loops.withColumnRenamed("x", "src"), [*k, "src"])
-        .select(
-            *k,
-            F.col("src").alias("v1"),
-            F.col("dst").alias("v2"),
-            F.col("src").alias("v3"),
-            (exact("n") * exact("n_back") * exact("n_xx")).cast(EXACT).alias("m"),
-            (exact("n") * exact("n_back")).cast(EXACT).alias("mw"),
-            triad_weight("d_src", "d_dst", "d_src").alias("w"),
+    alone = closed(loops, triad_weight("d_x", "d_x", "d_x"), orient("x", "x", "x", "n_xx", "n_xx", "n_xx"))
+
+    def seen_from(x: str, y: str) -> Column:
+        return F.struct(
+            F.col(x).alias("x"), F.col(y).alias("y"), F.col(f"n_{x}{y}").alias("n_xy"),
+            F.col(f"n_{y}{x}").alias("n_yx"), F.col(f"d_{y}").alias("d_y"),
         )
+
+    sides = upairs.select(*k, F.explode(F.array(seen_from("x", "y"), seen_from("y", "x"))).alias("s")).select(*k, "s.*")
+    with_loop = closed(
+        sides.join(loops, [*k, "x"]),
+        triad_weight("d_x", "d_x", "d_y"),
+        orient("x", "x", "y", "n_xx", "n_xy", "n_xy"),
+        orient("y", "x", "x", "n_yx", "n_xx", "n_yx"),
+        orient("x", "y", "x", "n_xy", "n_yx", "n_xx"),
     )
-    return (
-        distinct_three.select(*cols)
-        .unionByName(xxx.select(*cols))
-        .unionByName(xxy.select(*cols))
-        .unionByName(xyy.select(*cols))
-        .unionByName(xyx.select(*cols))
-    )
+    return distinct_three.unionByName(alone).unionByName(with_loop)
 
 
 def closed_triads(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -106,3 +106,23 @@ def test_edges_into_sinks_go_before_pairs_are_counted(spark, monkeypatch):
     assert sorted(tuple(r) for r in pairs.collect()) == [("a", "b", 2, 3, 2), ("b", "a", 1, 2, 3)]
     plan = dict(plans)["triad_pairs"]
     assert plan.rindex("Join") > plan.rindex("Aggregate")
+
+
+def test_closed_triads_group_the_pairs_once(spark):
+    # Two vertices with self-loops and repeated edges, beside a triangle.
+    edges = spark.createDataFrame([tuple(e) for e in ("aa", "ab", "ab", "ba", "bb", "bc", "ca", "ac")], "src string, dst string")
+    pairs = triads.pair_table(edges, triads.out_degree_table(edges))
+    found = triads.closed_triad_groups(pairs)
+    assert not set(found.inputFiles()) & set(pairs.inputFiles())
+    counts = {(a, b): sum(e == (a, b) for e in map(tuple, edges.collect())) for a in "abc" for b in "abc"}
+    want = {(x, y, z): counts[x, y] * counts[y, z] * counts[x, z] for x in "abc" for y in "abc" for z in "abc"}
+    assert {(r.v1, r.v2, r.v3): int(r.m) for r in found.collect()} == {triad: m for triad, m in want.items() if m}
+
+
+def test_edges_without_an_end_only_count_for_the_degree(spark):
+    edges = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d"), ("d", "a"), ("b", "b")]
+
+    def scores(more):
+        return sorted(map(tuple, triads.triad_scores(spark.createDataFrame(edges + more, "src string, dst string")).collect()))
+
+    assert scores([("a", None), (None, "b"), (None, None)]) == scores([("a", "sink")]) != []
